@@ -402,3 +402,22 @@ SELECT CAST(step AS BIGINT) AS step, event_name, CAST(events AS BIGINT) AS event
        CAST(size_pct AS DOUBLE) AS size_pct
 FROM v ORDER BY step
 """
+
+
+def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Approximate distinct users and exact page views per date of the whole log.
+
+    Users are counted with HyperLogLog++ (``approx_count_distinct``), which
+    keeps a fixed-size sketch per date and merges sketches across executors,
+    so the cost does not grow with the number of users.  With the default
+    1% relative standard deviation every date lies well within 5% of the
+    exact count.  Copies of an event never change either figure.
+    """
+    return (
+        events.groupBy(F.to_date("ts").alias("date"))
+        .agg(
+            F.approx_count_distinct("user_id", relative_error).cast("double").alias("users"),
+            F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("page_views"),
+        )
+        .orderBy("date")
+    )

@@ -50,3 +50,20 @@ def test_web_report_matches_reference_sql(spark, data_dir, name):
     actual = rows_of(job(spark, data_dir))
     expected = _duck_rows(duck(data_dir), sql)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("data_dir", data_dirs(), ids=["sf0.01", "odd"])
+def test_approximate_daily_users_within_five_percent(spark, data_dir):
+    exact = {
+        r[0]: (r[1], r[2])
+        for r in duck(data_dir).execute(
+            "SELECT CAST(ts AS DATE), count(DISTINCT user_id), "
+            "count(DISTINCT event_id) FILTER (WHERE event_name = 'page_view') FROM web_events GROUP BY 1"
+        ).fetchall()
+    }
+    got = jobs.web_daily_users_approx(spark, data_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        users, views = exact[r.date]
+        assert abs(r.users - users) <= 0.05 * users
+        assert r.page_views == views
