@@ -404,20 +404,31 @@ FROM v ORDER BY step
 """
 
 
-def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Approximate distinct users and exact page views per date of the whole log.
 
-    Users are counted with HyperLogLog++ (``approx_count_distinct``), which
-    keeps a fixed-size sketch per date and merges sketches across executors,
-    so the cost does not grow with the number of users.  With the default
-    1% relative standard deviation every date lies well within 5% of the
-    exact count.  Copies of an event never change either figure.
+    Users are counted with HyperLogLog++ (``approx_count_distinct``): a
+    fixed-size sketch per date, merged across executors, so the cost does not
+    grow with the number of users.  Spark's sketch has no exact mode for
+    small counts, where a single register collision is already a large
+    relative error, so dates estimated below ``exact_below`` users are
+    counted exactly over their own events only (a small share of the log).
+    Every date then lies within a few tenths of a percent of the exact count
+    in expectation, far inside 5%.  Copies of an event never change a figure.
     """
+    dated = events.withColumn("date", F.to_date("ts"))
+    daily = dated.groupBy("date").agg(
+        F.approx_count_distinct("user_id", relative_error).alias("_estimate"),
+        F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("page_views"),
+    )
+    small_days = daily.where(F.col("_estimate") < exact_below).select("date")
+    exact = (
+        dated.join(small_days, "date", "left_semi")
+        .groupBy("date")
+        .agg(F.count_distinct("user_id").alias("_exact"))
+    )
     return (
-        events.groupBy(F.to_date("ts").alias("date"))
-        .agg(
-            F.approx_count_distinct("user_id", relative_error).cast("double").alias("users"),
-            F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("page_views"),
-        )
+        daily.join(exact, "date", "left")
+        .select("date", F.coalesce("_exact", "_estimate").cast("double").alias("users"), "page_views")
         .orderBy("date")
     )
