@@ -57,6 +57,7 @@ def sessionize(
     gap_minutes: int = 30,
     keys: tuple[str, ...] = (),
     bucket_minutes: int = 60,
+    summary: bool = False,
 ) -> DataFrame:
     """Cut each user's events into sessions; a gap above ``gap_minutes`` starts one.
 
@@ -79,6 +80,9 @@ def sessionize(
     3. every event gets its session start, and sessions are aggregated with
        partial aggregation, so a very long session is also reduced on every
        executor before the shuffle.
+
+    With ``summary`` the result keeps what merging sessions later needs (the
+    first event's id and whether a purchase occurred) instead of ``engaged``.
     """
     gap = gap_minutes * _MICROS_PER_MINUTE
     bucket = bucket_minutes * _MICROS_PER_MINUTE
@@ -105,13 +109,13 @@ def sessionize(
     )
 
     per_user = Window.partitionBy(*user_keys).orderBy("_b")
-    summary = rows.groupBy(*part).agg(
+    buckets = rows.groupBy(*part).agg(
         F.min("_t").alias("_first"),
         F.max("_t").alias("_last"),
         F.max(F.when(F.col("_internal"), F.col("_t"))).alias("_last_internal"),
     )
     prev_last = F.lag("_last").over(per_user)
-    summary = summary.withColumn(
+    buckets = buckets.withColumn(
         "_first_starts", prev_last.isNull() | ((F.col("_first") - prev_last) > gap)
     ).withColumn(
         "_open_at_end", F.coalesce("_last_internal", F.when(F.col("_first_starts"), F.col("_first")))
@@ -119,11 +123,11 @@ def sessionize(
     carried = F.last("_open_at_end", ignorenulls=True).over(
         per_user.rowsBetween(Window.unboundedPreceding, -1)
     )
-    summary = summary.select(
+    buckets = buckets.select(
         *part, F.when(F.col("_first_starts"), F.col("_first")).otherwise(carried).alias("_head_start")
     )
 
-    tagged = rows.join(summary, part).withColumn(
+    tagged = rows.join(buckets, part).withColumn(
         "_start", F.coalesce("_local_start", "_head_start")
     )
     order = F.struct("_t", "event_id")
@@ -136,7 +140,13 @@ def sessionize(
         F.min_by("source", order).alias("source"),
         F.min_by("device", order).alias("device"),
         F.bool_or(F.col("event_name") == "purchase").alias("_purchase"),
+        F.min_by("event_id", order).alias("_first_id"),
     )
+    if summary:
+        return sessions.select(
+            *user_keys, "session_start", "session_end", "events", "page_views", "source", "device",
+            F.col("_first_id").alias("first_id"), F.col("_purchase").alias("purchase"),
+        )
     engaged = (F.col("_span") > 10 * 1_000_000) | (F.col("page_views") >= 2) | F.col("_purchase")
     return sessions.select(
         *user_keys, "session_start", "session_end", "events", "page_views", "source", "device",
