@@ -15,7 +15,7 @@ from salonlens.operators import ingest
 from salonlens.sources import exports as ex
 from salonlens.sources import read_table
 from salonlens.sources.tables import INPUT_SCHEMAS, new_work_dir, storage_root
-from salonlens.sources.warehouse import _fs, append_rows, replace_table, table_exists
+from salonlens.sources.warehouse import append_rows, replace_table, table_exists
 
 
 def _kind_lines(lines: DataFrame, kind: str) -> DataFrame:
@@ -28,29 +28,28 @@ def kind_rows(lines: DataFrame, kind: str) -> DataFrame:
     return ex.typed_rows(ex.data_lines(own), kind)
 
 
-def load_exports(spark: SparkSession, lines: DataFrame, warehouse: str) -> dict[str, int]:
+def load_exports(spark: SparkSession, lines: DataFrame, warehouse: str) -> list[str]:
     """Replace each kind's table with the rows of all its loaded files.
 
     A kind whose files hold no data line is refused: its old table survives
-    (a first load creates it empty, so later jobs can read it).  Returns the
-    number of rows now stored per kind.
+    (a first load creates it empty, so later jobs can read it).  Which kinds
+    have data is read from one aggregate of the per-file report, so every
+    kind's rows are parsed and written once.  Returns the kinds reloaded.
     """
-    stored = {}
+    report = ingest.import_report(lines)
+    # One row per kind: the set of kinds is fixed and small.
+    with_rows = {
+        r.kind for r in report.groupBy("kind").agg(F.sum("data_rows").alias("n")).where("n > 0").collect()
+    }
+    reloaded = []
     for kind in ex.EXPORT_KINDS:
         path = f"{warehouse}/{kind}"
-        rows = kind_rows(lines, kind)
-        staged = f"{path}.incoming-{new_work_dir(spark, 'x').rsplit('/', 1)[-1]}"
-        rows.write.parquet(staged)
-        n = spark.read.parquet(staged).count()
-        fs, staged_p = _fs(spark, staged)
-        if n == 0 and table_exists(spark, path):
-            fs.delete(staged_p, True)
-            stored[kind] = spark.read.parquet(path).count()
-            continue
-        replace_table(spark.read.parquet(staged), path)
-        fs.delete(staged_p, True)
-        stored[kind] = n
-    return stored
+        if kind in with_rows:
+            replace_table(kind_rows(lines, kind), path)
+            reloaded.append(kind)
+        elif not table_exists(spark, path):
+            replace_table(spark.createDataFrame([], INPUT_SCHEMAS[kind]), path)
+    return reloaded
 
 
 def import_exports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
