@@ -12,14 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of a path and the path itself, for renames and checks."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -40,17 +41,17 @@ def replace_table(df: DataFrame, path: str) -> str:
     run = uuid.uuid4().hex
     staged = f"{path}.staged-{run}"
     df.write.mode("errorifexists").parquet(staged)
-    fs, target = _fs(spark, path)
-    _, staged_p = _fs(spark, staged)
+    fs, target = hadoop_fs(spark, path)
+    _, staged_p = hadoop_fs(spark, staged)
     kept = ""
     if fs.exists(target):
         kept = f"{path}.replaced-{run}"
-        _, kept_p = _fs(spark, kept)
+        _, kept_p = hadoop_fs(spark, kept)
         if not fs.rename(target, kept_p):
             raise RuntimeError(f"could not move the old table aside: {path}")
     if not fs.rename(staged_p, target):
         if kept:
-            fs.rename(_fs(spark, kept)[1], target)
+            fs.rename(hadoop_fs(spark, kept)[1], target)
         raise RuntimeError(f"could not move the new table into place: {path}")
     return kept
 

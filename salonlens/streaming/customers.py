@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salonlens.functions import money_sum
-from salonlens.sources.warehouse import table_exists
+from salonlens.sources.warehouse import hadoop_fs, table_exists
 
 STATE_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -84,13 +84,11 @@ def merge_batch(spark: SparkSession, store: str, batch_no: int, members: DataFra
 
 def replace_table_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a completely written folder into place (the old one is kept aside)."""
-    from salonlens.sources.warehouse import _fs
-
-    fs, target_p = _fs(spark, target)
-    _, staged_p = _fs(spark, staged)
+    fs, target_p = hadoop_fs(spark, target)
+    _, staged_p = hadoop_fs(spark, staged)
     if fs.exists(target_p):
         kept = f"{target}.replaced-{staged.rsplit('-', 1)[-1]}"
-        _, kept_p = _fs(spark, kept)
+        _, kept_p = hadoop_fs(spark, kept)
         if fs.exists(kept_p) or not fs.rename(target_p, kept_p):
             raise RuntimeError(f"could not move the old state aside: {target}")
     if not fs.rename(staged_p, target_p):
