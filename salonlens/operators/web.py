@@ -66,20 +66,20 @@ def sessionize(
 
     The work is spread over (user, time bucket) pairs rather than over users,
     so a single user with a large share of all events (a monitoring client)
-    does not end up on one task:
+    does not end up on one task, and the events are shuffled only once:
 
-    1. events are hash-partitioned by (user, bucket), deduplicated there
+    1. events are hash-partitioned by (user, bucket) and deduplicated there
        (copies are identical rows, so they meet in one partition and the
-       distinct needs no further shuffle), and an ordered window finds the gaps
-       that start a session inside the bucket;
-    2. one summary row per (user, bucket) carries its first and last time and
-       its last internal session start; a per-user window over these
-       summaries, whose number is bounded by the calendar and not by the
-       number of events, decides whether each bucket's first event starts a
-       session or continues the one open at the end of the previous bucket;
-    3. every event gets its session start, and sessions are aggregated with
-       partial aggregation, so a very long session is also reduced on every
-       executor before the shuffle.
+       distinct needs no further shuffle);
+    2. an ordered window cuts each bucket into segments at gaps above the
+       limit, and the segments are aggregated in place (partial figures:
+       first and last time, counts, first event, purchase);
+    3. only a bucket's first and last segments can join a neighbouring
+       bucket's.  Those boundary segments (at most two per user and bucket,
+       so bounded by the calendar, not by the number of events) are brought
+       together per user and merged across buckets; interior segments are
+       already whole sessions and stay spread out;
+    4. segments are summed into sessions, with partial aggregation.
 
     With ``summary`` the result keeps what merging sessions later needs (the
     first event's id and whether a purchase occurred) instead of ``engaged``.
@@ -100,58 +100,48 @@ def sessionize(
     )
     in_bucket = Window.partitionBy(*part).orderBy("_t", "event_id")
     previous = F.lag("_t").over(in_bucket)
-    rows = rows.withColumn("_internal", previous.isNotNull() & ((F.col("_t") - previous) > gap))
+    starts = previous.isNull() | ((F.col("_t") - previous) > gap)
     rows = rows.withColumn(
-        "_local_start",
-        F.max(F.when(F.col("_internal"), F.col("_t"))).over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+        "_seg",
+        F.max(F.when(starts, F.col("_t"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-
-    per_user = Window.partitionBy(*user_keys).orderBy("_b")
-    buckets = rows.groupBy(*part).agg(
-        F.min("_t").alias("_first"),
-        F.max("_t").alias("_last"),
-        F.max(F.when(F.col("_internal"), F.col("_t"))).alias("_last_internal"),
-    )
-    prev_last = F.lag("_last").over(per_user)
-    buckets = buckets.withColumn(
-        "_first_starts", prev_last.isNull() | ((F.col("_first") - prev_last) > gap)
-    ).withColumn(
-        "_open_at_end", F.coalesce("_last_internal", F.when(F.col("_first_starts"), F.col("_first")))
-    )
-    carried = F.last("_open_at_end", ignorenulls=True).over(
-        per_user.rowsBetween(Window.unboundedPreceding, -1)
+    first = F.min(F.struct("_t", "event_id", "source", "device"))
+    segments = rows.groupBy(*part, "_seg").agg(
+        F.min("ts").alias("_start_ts"),
+        F.max("ts").alias("_end_ts"),
+        F.max("_t").alias("_end"),
+        F.count(F.lit(1)).alias("_events"),
+        F.count_if(F.col("event_name") == "page_view").alias("_views"),
+        first.alias("_first"),
+        F.bool_or(F.col("event_name") == "purchase").alias("_purchase"),
     )
-    buckets = buckets.select(
-        *part, F.when(F.col("_first_starts"), F.col("_first")).otherwise(carried).alias("_head_start")
+    whole_bucket = Window.partitionBy(*part)
+    boundary = (F.col("_seg") == F.min("_seg").over(whole_bucket)) | (F.col("_seg") == F.max("_seg").over(whole_bucket))
+    segments = segments.withColumn("_group", F.when(~boundary, F.col("_b")))
+    across = Window.partitionBy(*user_keys, "_group").orderBy("_seg", F.col("_first.event_id"))
+    reach = F.max("_end").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    begins = reach.isNull() | ((F.col("_seg") - reach) > gap)
+    segments = segments.repartition(*user_keys, "_group").withColumn(
+        "_sid",
+        F.max(F.when(begins, F.col("_seg"))).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-
-    tagged = rows.join(buckets, part).withColumn(
-        "_start", F.coalesce("_local_start", "_head_start")
-    )
-    order = F.struct("_t", "event_id")
-    sessions = tagged.groupBy(*user_keys, "_start").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        (F.max("_t") - F.min("_t")).alias("_span"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_name") == "page_view").alias("page_views"),
-        F.min_by("source", order).alias("source"),
-        F.min_by("device", order).alias("device"),
-        F.bool_or(F.col("event_name") == "purchase").alias("_purchase"),
-        F.min_by("event_id", order).alias("_first_id"),
+    sessions = segments.groupBy(*user_keys, "_sid").agg(
+        F.min("_start_ts").alias("session_start"),
+        F.max("_end_ts").alias("session_end"),
+        (F.max("_end") - F.min("_seg")).alias("_span"),
+        F.sum("_events").alias("events"),
+        F.sum("_views").alias("page_views"),
+        F.min("_first").alias("_first"),
+        F.bool_or("_purchase").alias("_purchase"),
     )
+    head = [
+        *user_keys, "session_start", "session_end", "events", "page_views",
+        F.col("_first.source").alias("source"), F.col("_first.device").alias("device"),
+    ]
     if summary:
-        return sessions.select(
-            *user_keys, "session_start", "session_end", "events", "page_views", "source", "device",
-            F.col("_first_id").alias("first_id"), F.col("_purchase").alias("purchase"),
-        )
+        return sessions.select(*head, F.col("_first.event_id").alias("first_id"), F.col("_purchase").alias("purchase"))
     engaged = (F.col("_span") > 10 * 1_000_000) | (F.col("page_views") >= 2) | F.col("_purchase")
-    return sessions.select(
-        *user_keys, "session_start", "session_end", "events", "page_views", "source", "device",
-        engaged.alias("engaged"),
-    )
+    return sessions.select(*head, engaged.alias("engaged"))
 
 
 def web_sessions(events: DataFrame, gap_minutes: int = 30, start=None, end=None) -> DataFrame:
