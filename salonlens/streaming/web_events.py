@@ -12,15 +12,20 @@ copy.  Per micro-batch:
   updates its own date;
 * **sessions**: the new events are cut into session segments, merged with
   the stored sessions within the gap of them, and the merged sessions
-  replace those stored sessions (which are retired, not deleted).
+  replace those stored sessions (which are retired, not deleted).  Stored
+  sessions are partitioned by the day they end, so finding the ones near a
+  batch reads only the days since its earliest event, minus the gap.
 
 Tables live under one state folder:
 ``clean/batch_id=…/date=…``, ``pairs/batch_id=…/date=…``,
-``daily/batch_id=…``, ``sessions/batch_id=…`` and ``retired/batch_id=…``.
+``daily/batch_id=…``, ``sessions/batch_id=…/end_date=…`` and
+``retired/batch_id=…/end_date=…``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,10 +55,12 @@ STATE_SCHEMAS = {
     "sessions": _with(
         T.StructType(), ("user_id", T.LongType()), ("session_start", _NTZ), ("session_end", _NTZ),
         ("events", T.LongType()), ("page_views", T.LongType()), ("source", T.StringType()),
-        ("device", T.StringType()), ("first_id", T.LongType()), ("purchase", T.BooleanType()), _BATCH,
+        ("device", T.StringType()), ("first_id", T.LongType()), ("purchase", T.BooleanType()),
+        ("end_date", T.DateType()), _BATCH,
     ),
     "retired": _with(
-        T.StructType(), ("user_id", T.LongType()), ("session_start", _NTZ), ("origin", T.IntegerType()), _BATCH
+        T.StructType(), ("user_id", T.LongType()), ("session_start", _NTZ), ("origin", T.IntegerType()),
+        ("end_date", T.DateType()), _BATCH,
     ),
 }
 
@@ -150,18 +157,26 @@ SESSION_COLUMNS = ["user_id", "session_start", "session_end", "events", "page_vi
 _SUMMARY = [*SESSION_COLUMNS[:-1], "first_id", "purchase"]
 
 
-def current_sessions(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
-    """Stored sessions not retired (merge on read), with their origin batch."""
+def current_sessions(spark: SparkSession, state: str, before: int | None = None, ending_from=None) -> DataFrame | None:
+    """Stored sessions not retired (merge on read), with their origin batch.
+
+    Versions and retirements are partitioned by the day the session ends, so
+    ``ending_from`` reads only sessions that end on or after that day.
+    """
     versions = _read(spark, state, "sessions")
     if versions is None:
         return None
     if before is not None:
         versions = versions.where(F.col("batch_id") < before)
+    if ending_from is not None:
+        versions = versions.where(F.col("end_date") >= F.lit(ending_from))
     versions = versions.withColumnRenamed("batch_id", "origin")
     retired = _read(spark, state, "retired")
     if retired is not None:
         if before is not None:
             retired = retired.where(F.col("batch_id") < before)
+        if ending_from is not None:
+            retired = retired.where(F.col("end_date") >= F.lit(ending_from))
         versions = versions.join(
             retired.select("user_id", "session_start", "origin"), ["user_id", "session_start", "origin"], "left_anti"
         )
@@ -182,7 +197,12 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
     span = segments.groupBy("user_id").agg(
         F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
     )
-    stored = current_sessions(spark, state, before=batch_id)
+    # Stored sessions near the batch end at most the gap before its earliest event.
+    earliest = new_events.agg(F.min("ts")).first()[0]
+    if earliest is None:
+        return
+    ending_from = (earliest - dt.timedelta(minutes=gap_minutes)).date()
+    stored = current_sessions(spark, state, before=batch_id, ending_from=ending_from)
     if stored is not None:
         near = (
             stored.join(span, "user_id")
@@ -190,9 +210,9 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
                 (micros("session_end") >= micros("_lo") - F.lit(gap))
                 & (micros("session_start") <= micros("_hi") + F.lit(gap))
             )
-            .select(*_SUMMARY, "origin")
+            .select(*_SUMMARY, "origin", "end_date")
         )
-        intervals = segments.select(*_SUMMARY, "origin").unionByName(near)
+        intervals = segments.select(*_SUMMARY, "origin").unionByName(near.drop("end_date"))
     else:
         near = None
         intervals = segments.select(*_SUMMARY, "origin")
@@ -217,9 +237,9 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
         F.min_by("first_id", first).alias("first_id"),
         F.bool_or("purchase").alias("purchase"),
     ).drop("_sid")
-    _write(merged, state, "sessions", batch_id)
+    _write(merged.withColumn("end_date", F.to_date("session_end")), state, "sessions", batch_id, "end_date")
     if near is not None:
-        _write(near, state, "retired", batch_id)
+        _write(near, state, "retired", batch_id, "end_date")
 
 
 def sessions_table(spark: SparkSession, state: str) -> DataFrame:
