@@ -417,18 +417,30 @@ def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01, exac
     in expectation, far inside 5%.  Copies of an event never change a figure.
     """
     dated = events.withColumn("date", F.to_date("ts"))
-    daily = dated.groupBy("date").agg(
-        F.approx_count_distinct("user_id", relative_error).alias("_estimate"),
-        F.count_distinct(F.when(F.col("event_name") == "page_view", F.col("event_id"))).alias("page_views"),
+    sketch = dated.groupBy("date").agg(F.approx_count_distinct("user_id", relative_error).alias("_estimate"))
+    views = (
+        dated.where(F.col("event_name") == "page_view")
+        .select("date", "event_id")
+        .distinct()
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("page_views"))
     )
-    small_days = daily.where(F.col("_estimate") < exact_below).select("date")
+    small_days = sketch.where(F.col("_estimate") < exact_below).select("date")
     exact = (
         dated.join(small_days, "date", "left_semi")
+        .where(F.col("user_id").isNotNull())
+        .select("date", "user_id")
+        .distinct()
         .groupBy("date")
-        .agg(F.count_distinct("user_id").alias("_exact"))
+        .agg(F.count(F.lit(1)).alias("_exact"))
     )
+    # Each part has at most one row per date; the union is combined per date.
+    parts = sketch.unionByName(views, allowMissingColumns=True).unionByName(exact, allowMissingColumns=True)
     return (
-        daily.join(exact, "date", "left")
-        .select("date", F.coalesce("_exact", "_estimate").cast("double").alias("users"), "page_views")
+        parts.groupBy("date")
+        .agg(
+            F.coalesce(F.max("_exact"), F.max("_estimate")).cast("double").alias("users"),
+            F.coalesce(F.max("page_views"), F.lit(0)).alias("page_views"),
+        )
         .orderBy("date")
     )
