@@ -158,16 +158,20 @@ def _fill_zero(df: DataFrame, *cols: str) -> DataFrame:
 def kpis_by(events: DataFrame, sessions: DataFrame, keys: list[str]) -> DataFrame:
     """Users, sessions, page views and engagement rate per ``keys`` (maybe none)."""
     session_part = sessions.groupBy(*keys).agg(
-        F.count_distinct("user_id").alias("users"),
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("engaged").alias("_engaged"),
     )
+    users_part = sessions.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
     views_part = (
         events.where(F.col("event_name") == "page_view")
+        .select(*keys, "event_id")
+        .distinct()
         .groupBy(*keys)
-        .agg(F.count_distinct("event_id").alias("page_views"))
+        .agg(F.count(F.lit(1)).alias("page_views"))
+    )
+    return session_part.unionByName(users_part, allowMissingColumns=True).unionByName(
+        views_part, allowMissingColumns=True
     )
-    return session_part.unionByName(views_part, allowMissingColumns=True)
 
 
 def _finish_kpis(df: DataFrame, keys: list[str]) -> DataFrame:
