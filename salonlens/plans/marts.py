@@ -88,12 +88,16 @@ def refresh(spark: SparkSession, inputs: Loader, marts_dir: str, as_of=mem.DEFAU
     """
     stored = warehouse_loader(spark, marts_dir)
     builders = mart_builders(inputs, stored, as_of)
-    counts = []
     for name in MARTS:
-        path = f"{marts_dir}/{name}"
-        replace_table(builders[name](), path)
-        counts.append((name, read_stored(spark, path).count()))
-    return spark.createDataFrame(counts, "mart string, rows bigint")
+        replace_table(builders[name](), f"{marts_dir}/{name}")
+    # Row counts of all stored marts, read from the Parquet footers in one job.
+    counts = None
+    for order, name in enumerate(MARTS):
+        one = read_stored(spark, f"{marts_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(order).alias("_order"), F.lit(name).alias("mart"), "rows"
+        )
+        counts = one if counts is None else counts.unionByName(one)
+    return spark.createDataFrame(counts.orderBy("_order").drop("_order").collect(), "mart string, rows bigint")
 
 
 def health(spark: SparkSession, marts_dir: str, marts: list[str] = MARTS) -> DataFrame:
