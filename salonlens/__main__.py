@@ -4,7 +4,7 @@
     python -m salonlens report web_kpis /data/shop --out /shared/out/web_kpis
     python -m salonlens refresh /data/shop /shared/marts
     python -m salonlens nightly /data/shop /shared/warehouse
-    python -m salonlens dashboard /data/shop /shared/marts
+    python -m salonlens dashboard /data/shop /shared/marts     (figures under /shared/marts/figures)
 """
 
 from __future__ import annotations
@@ -54,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         marts.nightly_refresh(spark, args.data_dir, warehouse=args.target).show(500, truncate=False)
     else:
         marts.refresh_marts(spark, args.data_dir, marts_dir=args.target).collect()
-        dashboard.dashboard_load(spark, args.data_dir, marts_dir=args.target).show(200, truncate=False)
+        dashboard.dashboard_load(
+            spark, args.data_dir, marts_dir=args.target, figures_dir=f"{args.target}/figures"
+        ).show(200, truncate=False)
     return 0
 
 

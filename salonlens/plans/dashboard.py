@@ -24,6 +24,7 @@ from salonlens.operators import scorecard as score
 from salonlens.operators import social, web
 from salonlens.plans.marts import folder_loader, refresh, warehouse_loader
 from salonlens.sources.tables import new_work_dir
+from salonlens.sources.warehouse import replace_table
 
 
 def _growth_trends(growth: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,10 +106,18 @@ def dashboard_figures(spark: SparkSession, inputs, marts, as_of=mem.DEFAULT_AS_O
     }
 
 
-def dashboard_load(spark: SparkSession, data_dir: str, as_of=mem.DEFAULT_AS_OF, marts_dir: str | None = None) -> DataFrame:
+def dashboard_load(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=mem.DEFAULT_AS_OF,
+    marts_dir: str | None = None,
+    figures_dir: str | None = None,
+) -> DataFrame:
     """Refresh the marts (unless a marts folder is given) and compute every figure.
 
-    Returns (tab, figure, rows): one row per figure with its row count.
+    With ``figures_dir`` each figure is also stored, as
+    ``<figures_dir>/<tab>/<figure>``, for the dashboard to read.  Returns
+    (tab, figure, rows): one row per figure with its row count.
     """
     inputs = folder_loader(spark, data_dir)
     if marts_dir is None:
@@ -117,6 +126,10 @@ def dashboard_load(spark: SparkSession, data_dir: str, as_of=mem.DEFAULT_AS_OF,
     figures = dashboard_figures(spark, inputs, warehouse_loader(spark, marts_dir), as_of)
     out = None
     for (tab, name), df in figures.items():
+        if figures_dir is not None:
+            path = f"{figures_dir}/{tab}/{name}"
+            replace_table(df, path)
+            df = spark.read.parquet(path)
         counted = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(tab).alias("tab"), F.lit(name).alias("figure"), "rows"
         )

@@ -69,3 +69,12 @@ def test_dashboard_load_counts_every_figure(spark):
     assert figures[("funnel", "funnel_conversion")] == 5
     assert figures[("pilot", "pilot_kpis")] == 2
     assert len(figures) == len(out)
+
+
+def test_dashboard_stores_figures(spark, tmp_path):
+    marts_dir, figures_dir = str(tmp_path / "marts"), str(tmp_path / "figures")
+    marts.refresh_marts(spark, DATA, marts_dir=marts_dir).collect()
+    out = {(r.tab, r.figure): r.rows for r in dashboard.dashboard_load(spark, DATA, marts_dir=marts_dir, figures_dir=figures_dir).collect()}
+    stored = spark.read.parquet(f"{figures_dir}/home/kpi_scorecard")
+    assert stored.count() == out[("home", "kpi_scorecard")] == 5
+    assert_same_rows(rows_of(spark.read.parquet(f"{figures_dir}/deals/top_cities")), rows_of(reports.top_cities(spark, DATA)))
