@@ -233,9 +233,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 #: The same neighbours by comparing every query with every vector, for small tables.
 NEAREST_EMBEDDINGS_SQL = """
 WITH whole AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(embedding) > 0 AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM whole q JOIN whole v ON q.vec_id <> v.vec_id
