@@ -75,6 +75,19 @@ def _chances(flat: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hidden, odds - np.log(np.exp(odds).sum(1, keepdims=True))
 
 
+def _own_chances(flat: np.ndarray, there: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """The log probability of the tokens that are there."""
+    context, output, bias = _parts(flat)
+    odds = np.tanh(sum(context[i][around[:, i]] for i in range(len(_OFFSETS)))) @ output
+    odds += bias
+    most = odds.max()
+    if most > 60 or most < -60:
+        odds -= odds.max(1, keepdims=True)
+    own = odds[np.arange(len(there)), there]
+    np.exp(odds, out=odds)
+    return own - np.log(odds.sum(1))
+
+
 def train(flat: np.ndarray, tokens: np.ndarray, around: np.ndarray, square: np.ndarray, rate: float = 0.05) -> None:
     """One pass over the given places, changing the network in place."""
     for first in range(0, len(tokens), 512):
@@ -121,7 +134,7 @@ def _score_batches(batches, frequent: dict[str, int], flat: np.ndarray):
             around, own = _around(tokens, ends), np.zeros(len(tokens))
             for first in range(0, len(tokens), 4096):
                 there = tokens[first : first + 4096]
-                own[first : first + 4096] = _chances(flat, around[first : first + 4096])[1][np.arange(len(there)), there]
+                own[first : first + 4096] = _own_chances(flat, there, around[first : first + 4096])
             before = np.append(0.0, np.cumsum(own))
             number = np.diff(ends, prepend=0)
             total = before[ends] - before[ends - number]
