@@ -1,4 +1,4 @@
-"""Marketing analytics for a chain of beauty shops and salons, on Apache Spark.
+"""Sales, booking and web reports for a chain of salons, on Apache Spark.
 
 The package turns spreadsheet exports (coupons, loyalty members, member deals,
 newsletters, social media, appointments, till receipts) and a web event log

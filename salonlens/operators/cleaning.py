@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 import warnings
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ def read_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read CSV export files with a header, every column as text.
 
     The reader handles ``\\r\\n`` line ends and quoted fields; a leading
-    byte-order mark is removed from the first column name.  A missing path
-    raises an error.
+    byte-order mark is removed from the first column name, and ``NA`` is NULL.
+    A missing path raises an error.
     """
     df = (
         spark.read.option("header", True)
@@ -38,7 +40,8 @@ def read_export(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
         .csv(path)
     )
     renamed = [c.lstrip("\ufeff").strip(BLANKS) for c in df.columns]
-    return df.toDF(*renamed)
+    named = df.toDF(*renamed)
+    return named.select(*[F.nullif(F.col(f"`{c}`"), F.lit("NA")).alias(c) for c in renamed])
 
 
 def import_summary(df: DataFrame) -> tuple[int, int]:
@@ -61,7 +64,7 @@ def parse_date_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         if c not in present:
             warnings.warn(f"date column {c!r} is not in the export", stacklevel=2)
-    return df.withColumns({c: parse_dmy(F.btrim(F.col(c), F.lit(BLANKS))) for c in present})
+    return df.withColumns({c: parse_dmy(F.btrim(F.col(f"`{c}`"), F.lit(BLANKS))) for c in present})
 
 
 def date_parse_failures(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -73,7 +76,7 @@ def date_parse_failures(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = df.agg(
         *[
             F.count_if(
-                (F.btrim(F.col(c), F.lit(BLANKS)) != "") & parse_dmy(F.btrim(F.col(c), F.lit(BLANKS))).isNull()
+                (F.btrim(F.col(f"`{c}`"), F.lit(BLANKS)) != "") & parse_dmy(F.btrim(F.col(f"`{c}`"), F.lit(BLANKS))).isNull()
             ).alias(c)
             for c in present
         ]
@@ -139,7 +142,7 @@ def import_csv(
 
     raw = drop_filler_columns(read_export(spark, path, sep))
     if drop_blank_rows:
-        raw = raw.where(F.greatest(*[F.btrim(F.col(f"`{c}`"), F.lit(BLANKS)) != "" for c in raw.columns]))
+        raw = raw.where(reduce(or_, [F.btrim(F.col(f"`{c}`"), F.lit(BLANKS)) != "" for c in raw.columns]))
     import_summary(raw)
     dated = parse_date_columns(raw, date_cols)
     text_cols = [c for c in dated.columns if c not in date_cols]

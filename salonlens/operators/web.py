@@ -408,20 +408,16 @@ FROM v ORDER BY step
 """
 
 
-def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def web_daily_users_approx(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Approximate distinct users and exact page views per date of the whole log.
 
-    Users are counted with HyperLogLog++ (``approx_count_distinct``): a
-    fixed-size sketch per date, merged across executors, so the cost does not
-    grow with the number of users.  Spark's sketch has no exact mode for
-    small counts, where a single register collision is already a large
-    relative error, so dates estimated below ``exact_below`` users are
-    counted exactly over their own events only (a small share of the log).
-    Every date then lies within a few tenths of a percent of the exact count
-    in expectation, far inside 5%.  Copies of an event never change a figure.
+    Users are counted with a HyperLogLog sketch per date, merged across
+    executors, so the cost does not grow with the number of users.  The sketch
+    is exact for small days and within a percent or so for large ones.  Copies
+    of an event never change a figure.
     """
     dated = events.withColumn("date", F.to_date("ts"))
-    sketch = dated.groupBy("date").agg(F.approx_count_distinct("user_id", relative_error).alias("_estimate"))
+    users = dated.groupBy("date").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).alias("users"))
     views = (
         dated.where(F.col("event_name") == "page_view")
         .select("date", "event_id")
@@ -429,21 +425,11 @@ def web_daily_users_approx(events: DataFrame, relative_error: float = 0.01, exac
         .groupBy("date")
         .agg(F.count(F.lit(1)).alias("page_views"))
     )
-    small_days = sketch.where(F.col("_estimate") < exact_below).select("date")
-    exact = (
-        dated.join(small_days, "date", "left_semi")
-        .where(F.col("user_id").isNotNull())
-        .select("date", "user_id")
-        .distinct()
-        .groupBy("date")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    # Each part has at most one row per date; the union is combined per date.
-    parts = sketch.unionByName(views, allowMissingColumns=True).unionByName(exact, allowMissingColumns=True)
     return (
-        parts.groupBy("date")
+        users.unionByName(views, allowMissingColumns=True)
+        .groupBy("date")
         .agg(
-            F.coalesce(F.max("_exact"), F.max("_estimate")).cast("double").alias("users"),
+            F.coalesce(F.max("users"), F.lit(0)).cast("double").alias("users"),
             F.coalesce(F.max("page_views"), F.lit(0)).alias("page_views"),
         )
         .orderBy("date")

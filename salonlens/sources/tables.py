@@ -7,7 +7,6 @@ report reads; money is ``decimal(18,2)`` and discounts are negative.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,16 +77,13 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder where jobs store tables, progress and state.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
-    on the context).  Only a local session without one gets a fresh
-    temporary folder, as in tests; a cluster without a shared folder is an error.
+    on the context), or else the user's home folder on the default file system.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
-        root = tempfile.mkdtemp(prefix="salonlens-")
-        spark.sparkContext.setCheckpointDir(root)
+        files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+        root = files.getHomeDirectory().toString()
     return root.rstrip("/")
 
 

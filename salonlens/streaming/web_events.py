@@ -4,10 +4,9 @@ Events arrive in landing files in arrival (``received_at``) order; an event
 can arrive up to days after it happened, and a redelivered event is an exact
 copy.  Per micro-batch:
 
-* **clean events**: copies are dropped by the stream's state store, keyed
-  by ``event_id`` within a short window of arrival time (copies are
-  identical, arrival time included); optionally each batch is also checked
-  against the events stored for its dates;
+* **clean events**: events are stored by the date they arrived, and those
+  already stored for a batch's arrival dates are dropped (copies are
+  identical, arrival time included), so a file may land however late;
 * **daily figures**: the batch adds its new events and page views to their
   dates, and its new (date, user) pairs to the user counts; a late event
   updates its own date;
@@ -18,7 +17,7 @@ copy.  Per micro-batch:
   batch reads only the days since its earliest event, minus the gap.
 
 Tables live under one state folder:
-``clean/batch_id=…/date=…``, ``pairs/batch_id=…/date=…``,
+``clean/batch_id=…/arrival=…``, ``pairs/batch_id=…/date=…``,
 ``daily/batch_id=…``, ``sessions/batch_id=…/end_date=…`` and
 ``retired/batch_id=…/end_date=…``.
 """
@@ -47,7 +46,7 @@ _BATCH = ("batch_id", T.IntegerType())
 _NTZ = T.TimestampNTZType()
 # The stored state tables, with their partition columns.
 STATE_SCHEMAS = {
-    "clean": _with(EVENT_SCHEMA, ("date", T.DateType()), _BATCH),
+    "clean": _with(EVENT_SCHEMA, ("date", T.DateType()), ("arrival", T.DateType()), _BATCH),
     "pairs": _with(T.StructType(), ("date", T.DateType()), ("user_id", T.LongType()), _BATCH),
     "daily": _with(
         T.StructType(), ("date", T.DateType()), ("events", T.LongType()), ("page_views", T.LongType()),
@@ -103,21 +102,18 @@ def _write(df: DataFrame, state: str, table: str, batch_id: int, partition: str
     return df.sparkSession.read.schema(T.StructType(fields)).parquet(target)
 
 
-def store_new_events(batch: DataFrame, state: str, batch_id: int, check_history: bool = False) -> tuple[DataFrame, list]:
-    """Store the batch's events not stored before; returns them and their dates.
-
-    The stream has already dropped copies (see ``run_event_stream``); with
-    ``check_history`` the batch is also checked against the events stored
-    for its dates, for sources whose copies may carry a new arrival time.
-    """
-    spark = batch.sparkSession
-    events = batch.select(*EVENT_COLUMNS).distinct().withColumn("date", F.to_date("ts"))
-    # The dates of one micro-batch span a few days of arrival; they bound what is read.
-    dates = [r[0] for r in events.select("date").distinct().collect()]
-    earlier = _earlier(spark, state, "clean", batch_id, dates) if check_history else None
+def store_new_events(batch: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, list]:
+    """Store the batch's events not stored before; returns them and their dates."""
+    events = batch.select(*EVENT_COLUMNS).distinct()
+    events = events.withColumns({"date": F.to_date("ts"), "arrival": F.to_date("received_at")})
+    # One micro-batch spans few arrival dates; they bound what is read.
+    arrivals = [r[0] for r in events.select("arrival").distinct().collect()]
+    earlier = _read(batch.sparkSession, state, "clean")
     if earlier is not None:
-        events = events.join(earlier.select("date", "event_id"), ["date", "event_id"], "left_anti")
-    stored = _write(events, state, "clean", batch_id, "date")
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrival").isin(arrivals))
+        events = events.join(earlier.select("arrival", "event_id"), ["arrival", "event_id"], "left_anti")
+    stored = _write(events, state, "clean", batch_id, "arrival")
+    dates = [r[0] for r in stored.select("date").distinct().collect()]
     return stored.select(*EVENT_COLUMNS, "date"), dates
 
 
@@ -264,38 +260,22 @@ def run_event_stream(
     sessions: bool = False,
     gap_minutes: int = 30,
     available_now: bool = True,
-    copy_window: str = "1 hour",
-    check_history: bool = False,
 ):
     """Start the event stream job; returns the streaming query.
 
-    Copies of an event are identical rows, arrival time included, and the
-    stream arrives in arrival order.  So Spark's stateful
-    ``dropDuplicatesWithinWatermark`` on ``event_id``, with a watermark on
-    ``received_at``, drops every copy while keeping only ``copy_window`` of
-    event ids in its state store: a copy delivered again later still carries
-    its old arrival time and falls behind the watermark.  The state is saved
-    with the checkpoint, so a restart resumes it.  Lateness of ``ts`` plays no
-    part here, so late events are kept whatever their delay.
+    Every event is stored once and none is lost, however late it happened or
+    its file landed (see ``store_new_events``).
 
     With ``available_now`` the query processes what has landed and stops,
     which suits scheduled runs; otherwise it keeps running.
     """
-    # Watermarks need an instant; arrival time is read as UTC, so no clock change reorders it.
-    arrival = F.timestamp_micros(micros("received_at"))
-    deduplicated = (
-        stream.withColumn("_arrival", arrival)
-        .withWatermark("_arrival", copy_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_events, dates = store_new_events(batch, state, batch_id, check_history)
+        new_events, dates = store_new_events(batch, state, batch_id)
         if daily:
             add_daily_increments(new_events, dates, state, batch_id)
         if sessions:
             merge_sessions(new_events.drop("date"), state, batch_id, gap_minutes)
 
-    writer = deduplicated.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

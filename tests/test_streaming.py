@@ -41,3 +41,13 @@ def test_late_event_joins_two_sessions_and_copies_count_once(spark, tmp_path):
     daily = web_events.daily_figures(spark, state).collect()
     assert [(r.events, r.page_views, r.users) for r in daily] == [(4, 3, 2)]
     assert web_events.clean_events(spark, state).count() == 4
+
+
+def test_a_file_that_lands_days_late_keeps_its_events(spark, tmp_path):
+    landing, state, checkpoint = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "cp")
+    new, old = [_row(1, 0, 7, late_days=3)], [_row(2, 5, 7), _row(3, 9, 8)]
+    for name, rows in (("a", new), ("b", old), ("c", old), ("d", new)):
+        _land(spark, landing, name, rows)
+        web_events.run_event_stream(web_events.event_stream(spark, f"{landing}/*"), state, checkpoint, daily=True).awaitTermination()
+    assert sorted(r.event_id for r in web_events.clean_events(spark, state).collect()) == [1, 2, 3]
+    assert [(r.events, r.users) for r in web_events.daily_figures(spark, state).collect()] == [(3, 2)]
