@@ -3,6 +3,7 @@
 from salonlens.functions.dates import month_of, parse_dmy, is_dmy_failure
 from salonlens.functions.numbers import (
     pct,
+    exact_mean,
     ratio,
     round_half_up,
     round_half_even,
@@ -21,6 +22,7 @@ __all__ = [
     "parse_dmy",
     "is_dmy_failure",
     "pct",
+    "exact_mean",
     "ratio",
     "round_half_up",
     "round_half_even",

@@ -25,6 +25,15 @@ def ratio(num, den) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def exact_mean(total, count) -> Column:
+    """``total / count`` as a decimal of 15 places, so that rounding it sees true ties; NULL for no rows.
+
+    ``total`` has at most two places.
+    """
+    total, count = _col(total).cast("decimal(24,2)"), _col(count).cast("decimal(12,0)")
+    return F.when(count != 0, total / count)
+
+
 def pct(num, den) -> Column:
     """``100 * num / den`` as a double, NULL when ``den`` is 0 or NULL."""
     num, den = _col(num), _col(den)

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salonlens.functions import money_sum, month_of, pct, ratio, round_half_even, round_half_up, signed_pct_label
+from salonlens.functions import exact_mean, money_sum, month_of, pct, round_half_even, round_half_up, signed_pct_label
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
@@ -147,8 +147,8 @@ def member_kpis(customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.count("first_purchase").alias("members_with_purchase"),
         F.count_distinct("city").alias("cities"),
         F.count_if(F.col("last_purchase") >= F.date_sub(_day(as_of), 90)).alias("active_90d"),
-        round_half_up(ratio(F.sum(revenue), F.count(revenue)), 2).alias("mean_revenue"),
-        round_half_up(ratio(F.sum("deal_uses"), F.count("deal_uses")), 2).alias("mean_deal_uses"),
+        round_half_up(exact_mean(F.sum(revenue), F.count(revenue)), 2).cast("double").alias("mean_revenue"),
+        round_half_up(exact_mean(F.sum("deal_uses"), F.count("deal_uses")), 2).cast("double").alias("mean_deal_uses"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salonlens.functions import pct, ratio, round_half_even, round_half_up
+from salonlens.functions import exact_mean, pct, round_half_even, round_half_up
 
 COLUMNS = ["date", "campaign", "sent", "opens", "clicks", "bounces", "unsubscribers"]
 
@@ -40,7 +40,7 @@ def newsletter_summary(newsletters: DataFrame) -> DataFrame:
     raw = newsletters.select("sent", "clicks")
 
     def mean(c):
-        return round_half_even(ratio(F.sum(F.col(c).cast("decimal(20,1)")), F.count(c)), 1)
+        return round_half_even(exact_mean(F.sum(F.col(c).cast("decimal(20,1)")), F.count(c)), 1).cast("double")
 
     rated = rates.agg(mean("open_rate").alias("mean_open_rate"), mean("click_rate").alias("mean_click_rate"))
     totals = raw.agg(F.sum("sent").alias("sent"), F.sum("clicks").alias("clicks"))

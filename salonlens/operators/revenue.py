@@ -7,7 +7,7 @@ summed exactly as decimals and rounded once at the end.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salonlens.functions import money_sum, month_of, pct, ratio, round_half_even, round_half_up
+from salonlens.functions import exact_mean, money_sum, month_of, pct, round_half_even, round_half_up
 
 
 def revenue_total(deal_uses: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ def revenue_by_city(customers: DataFrame) -> DataFrame:
         "city",
         "customers",
         round_half_up("_revenue", 2).cast("double").alias("revenue"),
-        round_half_up(ratio("_revenue", "customers"), 2).alias("revenue_per_customer"),
+        round_half_up(exact_mean("_revenue", "customers"), 2).cast("double").alias("revenue_per_customer"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salonlens.functions import month_of, parse_dmy, pct, ratio, round_half_even, round_half_up
+from salonlens.functions import exact_mean, month_of, parse_dmy, pct, round_half_even, round_half_up
 
 
 def engagement() -> F.Column:
@@ -79,15 +79,15 @@ def post_type_performance(posts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("posts"),
             *[F.sum(c).alias(c) for c in ("views", "likes", "comments", "shares", "saves")],
             F.sum(engagement()).alias("engagement"),
-            ratio(F.sum("views"), F.count("views")).alias("_mean_views"),
-            ratio(F.sum(engagement()), F.count(engagement())).alias("_mean_engagement"),
+            exact_mean(F.sum("views"), F.count("views")).alias("_mean_views"),
+            exact_mean(F.sum(engagement()), F.count(engagement())).alias("_mean_engagement"),
         )
     )
     return grouped.select(
         "post_type", "posts", "views", "likes", "comments", "shares", "saves", "engagement",
         _rate("engagement", "views").alias("engagement_rate"),
-        round_half_up("_mean_views", 0).alias("mean_views"),
-        round_half_up("_mean_engagement", 0).alias("mean_engagement"),
+        round_half_up("_mean_views", 0).cast("double").alias("mean_views"),
+        round_half_up("_mean_engagement", 0).cast("double").alias("mean_engagement"),
     ).orderBy(F.desc_nulls_last("engagement_rate"), F.asc("post_type"))
 
 

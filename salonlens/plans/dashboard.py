@@ -54,6 +54,7 @@ def dashboard_figures(spark: SparkSession, inputs, marts, as_of=mem.DEFAULT_AS_O
         ("coupons", "coupon_monthly"): marts("coupon_monthly"),
         ("coupons", "coupon_performance"): marts("coupon_performance"),
         ("coupons", "coupon_codes"): cp.coupon_codes(t("coupons")),
+        ("coupons", "coupon_detail"): cp.coupon_detail(t("coupons")),
         ("coupons", "coupon_scorecard"): cp.coupon_scorecard(t("coupons")),
         ("members", "member_activity"): marts("member_activity"),
         ("members", "member_status_90d"): mem.member_status_90d(t("members"), as_of),
@@ -115,21 +116,21 @@ def dashboard_load(
 ) -> DataFrame:
     """Refresh the marts (unless a marts folder is given) and compute every figure.
 
-    With ``figures_dir`` each figure is also stored, as
-    ``<figures_dir>/<tab>/<figure>``, for the dashboard to read.  Returns
-    (tab, figure, rows): one row per figure with its row count.
+    Each figure is stored as ``<figures_dir>/<tab>/<figure>`` for the dashboard
+    to read; the folder is a new one of this run unless given.  Returns
+    (tab, figure, rows): one row per figure with its stored row count.
     """
     inputs = folder_loader(spark, data_dir)
     if marts_dir is None:
         marts_dir = new_work_dir(spark, "dashboard")
         refresh(spark, inputs, marts_dir, as_of).collect()
     figures = dashboard_figures(spark, inputs, warehouse_loader(spark, marts_dir), as_of)
+    figures_dir = figures_dir or new_work_dir(spark, "figures")
     out = None
     for (tab, name), df in figures.items():
-        if figures_dir is not None:
-            path = f"{figures_dir}/{tab}/{name}"
-            replace_table(df, path)
-            df = spark.read.parquet(path)
+        path = f"{figures_dir}/{tab}/{name}"
+        replace_table(df, path)
+        df = spark.read.parquet(path)
         counted = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(tab).alias("tab"), F.lit(name).alias("figure"), "rows"
         )

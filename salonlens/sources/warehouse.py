@@ -19,41 +19,65 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a swap that stopped between its two renames.
+
+    The new version was written whole before the old one was moved aside, so
+    it is moved into place now.  Nothing happens while the table is there.
+    """
+    fs, target = hadoop_fs(spark, path)
+    if fs.exists(target):
+        return
+    for old in fs.globStatus(hadoop_fs(spark, f"{path}.replaced-*")[1]) or []:
+        run = old.getPath().getName().rsplit(".replaced-", 1)[1]
+        staged = hadoop_fs(spark, f"{path}.staged-{run}")[1]
+        if fs.exists(staged) and not fs.rename(staged, target):
+            raise RuntimeError(f"could not move the new table into place: {path}")
+
+
+def swap_in(spark: SparkSession, path: str, run: str) -> str:
+    """Move the complete folder ``<path>.staged-<run>`` to ``path``; the old one is kept aside.
+
+    Returns the path of the kept old version, or an empty string when there
+    was none.  A stop at any moment leaves the old or the new version, which
+    ``finish_swap`` puts in place.
+    """
+    fs, target = hadoop_fs(spark, path)
+    _, staged = hadoop_fs(spark, f"{path}.staged-{run}")
+    kept = ""
+    if fs.exists(target):
+        kept = f"{path}.replaced-{run}"
+        if not fs.rename(target, hadoop_fs(spark, kept)[1]):
+            raise RuntimeError(f"could not move the old table aside: {path}")
+    if not fs.rename(staged, target):
+        raise RuntimeError(f"could not move the new table into place: {path}")
+    return kept
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    finish_swap(spark, path)
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    finish_swap(spark, path)
     return spark.read.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table at ``path`` with ``df``; a failed write leaves the old one.
 
-    The new rows are written completely to a staging folder next to the
-    table first.  Only then is the old table renamed aside (it is kept, as
-    ``<path>.replaced-<run>``, for the operator to remove) and the staging
-    folder renamed into place.  Returns the path of the kept old version, or
-    an empty string when there was none.
+    The new rows are written completely to a staging folder next to the table
+    first, then swapped in.  The old version is kept, as
+    ``<path>.replaced-<run>``, for the operator to remove; its path is
+    returned, or an empty string when there was none.
     """
     spark = df.sparkSession
+    finish_swap(spark, path)
     run = uuid.uuid4().hex
-    staged = f"{path}.staged-{run}"
-    df.write.mode("errorifexists").parquet(staged)
-    fs, target = hadoop_fs(spark, path)
-    _, staged_p = hadoop_fs(spark, staged)
-    kept = ""
-    if fs.exists(target):
-        kept = f"{path}.replaced-{run}"
-        _, kept_p = hadoop_fs(spark, kept)
-        if not fs.rename(target, kept_p):
-            raise RuntimeError(f"could not move the old table aside: {path}")
-    if not fs.rename(staged_p, target):
-        if kept:
-            fs.rename(hadoop_fs(spark, kept)[1], target)
-        raise RuntimeError(f"could not move the new table into place: {path}")
-    return kept
+    df.write.mode("errorifexists").parquet(f"{path}.staged-{run}")
+    return swap_in(spark, path, run)
 
 
 def same_layout(left, right) -> bool:

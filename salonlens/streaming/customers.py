@@ -12,12 +12,14 @@ stop and restart changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salonlens.functions import money_sum
-from salonlens.sources.warehouse import hadoop_fs, table_exists
+from salonlens.sources.warehouse import finish_swap, swap_in, table_exists
 
 STATE_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -57,6 +59,7 @@ def _combine(df: DataFrame) -> DataFrame:
 
 
 def merged_batches(spark: SparkSession, store: str) -> list[int]:
+    finish_swap(spark, store)
     path = f"{store}/merged"
     if not table_exists(spark, path):
         return []
@@ -75,28 +78,17 @@ def merge_batch(spark: SparkSession, store: str, batch_no: int, members: DataFra
         incoming = spark.read.schema(STATE_SCHEMA).parquet(f"{state}/rows").unionByName(incoming)
     rows = _combine(incoming)
     merged = spark.createDataFrame([(b,) for b in [*done, batch_no]], MERGED_SCHEMA)
-    staged = f"{store}/staged-{batch_no}"
+    run = uuid.uuid4().hex
+    staged = f"{state}.staged-{run}"
     rows.write.mode("overwrite").parquet(f"{staged}/rows")
     merged.coalesce(1).write.mode("overwrite").parquet(f"{staged}/merged")
-    replace_table_folder(spark, staged, state)
+    swap_in(spark, state, run)
     return True
 
 
-def replace_table_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Swap a completely written folder into place (the old one is kept aside)."""
-    fs, target_p = hadoop_fs(spark, target)
-    _, staged_p = hadoop_fs(spark, staged)
-    if fs.exists(target_p):
-        kept = f"{target}.replaced-{staged.rsplit('-', 1)[-1]}"
-        _, kept_p = hadoop_fs(spark, kept)
-        if fs.exists(kept_p) or not fs.rename(target_p, kept_p):
-            raise RuntimeError(f"could not move the old state aside: {target}")
-    if not fs.rename(staged_p, target_p):
-        raise RuntimeError(f"could not move the new state into place: {target}")
-
-
 def customer_360_table(spark: SparkSession, store: str) -> DataFrame:
     """The current customer 360: members only, as the batch report defines it."""
+    finish_swap(spark, f"{store}/state")
     rows = spark.read.schema(STATE_SCHEMA).parquet(f"{store}/state/rows")
     return rows.where("is_member").select(
         "customer_id", "city", "first_purchase", "last_purchase",

@@ -75,3 +75,12 @@ def test_day_first_dates(spark):
     rows = df.select(parse_dmy("s").alias("d"), is_dmy_failure("s").alias("bad")).collect()
     assert [r.d for r in rows] == [dt.date(2026, 5, 7), dt.date(2026, 5, 7), None, None, None, None, None]
     assert [r.bad for r in rows] == [False, False, True, False, True, True, True]
+
+
+def test_missing_marks_dotted_names_and_one_column(spark, tmp_path):
+    (tmp_path / "two.csv").write_text("a.b;n\n01-02-2025;1,5\nNA;NA\n")
+    (tmp_path / "one.csv").write_text("n\n1\n\n2\n")
+    two = cleaning.import_csv(spark, str(tmp_path / "two.csv"), str(tmp_path / "two"), ["a.b"])
+    assert [tuple(r) for r in two.orderBy("n").collect()] == [(None, None), (dt.date(2025, 2, 1), 1.5)]
+    one = cleaning.import_csv(spark, str(tmp_path / "one.csv"), str(tmp_path / "one"), [], drop_blank_rows=True)
+    assert sorted(r.n for r in one.collect()) == [1.0, 2.0]
