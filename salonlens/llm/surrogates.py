@@ -8,7 +8,7 @@ every document, and a short mention ("Ms Smith") the same as the full one.
 
 Two values never share a stand-in, and no stand-in is a value of the corpus: offers that
 collide are drawn again until all differ.  This is checked over the distinct values, as
-joins; only documents that hold something are shuffled, to meet their stand-ins.
+joins, and documents are shuffled to meet their stand-ins only if these are very many.
 
 Null and empty texts stay as they are.  Rows repeated, or without a doc_id, are treated
 like any others.
@@ -22,6 +22,7 @@ import secrets
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +59,9 @@ SCREEN = (
     r"@|[0-9](?:[ ().-]{0,3}[0-9]){3}|[A-Za-z0-9_-]{20}|(?:" + "|".join([*_GIVEN, *TITLES]) + r")\.? " + _CAPITAL
 )
 
+#: Up to so many mentions, the stand-ins are sent to every task instead of shuffling the texts.
+BROADCAST_MENTIONS = 1_000_000
+
 Mention = tuple[int, int, str, str]
 
 
@@ -146,6 +150,7 @@ def rendered(mention: str, kind: str, new: str) -> str:
 def _mention_batches(batches):
     for batch in batches:
         rows = []
+        batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch.column("text"), SCREEN), False))
         for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
             rows += [(key, kind, value) for kind, value in sorted({m[2:] for m in mentions(text)})]
         columns = list(zip(*rows, strict=True)) or [[], [], []]
@@ -169,7 +174,7 @@ def _replace_batches(batches):
                 if start >= last:
                     parts += [text[last:start], rendered(text[start:end], kind, new[kind, value])]
                     last, count = end, count + 1
-            texts.append("".join(parts) + text[last:])
+            texts.append("".join(parts) + text[last:] if parts else text)
             counts.append(count)
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["row", "text", "replaced"]
@@ -198,14 +203,14 @@ def replace_personal(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     The same key gives the same stand-ins in another run; without one, a new key is drawn.
     """
     key = key or secrets.token_bytes(32)
-    rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    may_hold = F.coalesce(F.col("text").rlike(SCREEN), F.lit(False))
-    found = stored(rows.where(may_hold).select("key", "text").mapInArrow(_mention_batches, "key long, kind string, value string"), "mentions")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    found = stored(rows.select("key", "row.text").mapInArrow(_mention_batches, "key long, kind string, value string").distinct(), "mentions")
     new = stand_ins(found.select("kind", "value").distinct(), key)
-    known = found.distinct().join(new, ["kind", "value"]).groupBy("key").agg(F.collect_list(F.struct("kind", "value", "new")).alias("known"))
+    known = found.join(new, ["kind", "value"]).groupBy("key").agg(F.collect_list(F.struct("kind", "value", "new")).alias("known"))
+    if found.count() <= BROADCAST_MENTIONS:
+        known = F.broadcast(known)
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("replaced", T.LongType())])
-    changed = rows.where(may_hold).join(known, "key", "left").select("row", "text", "known").mapInArrow(_replace_batches, schema)
-    return changed.union(rows.where(~may_hold).select("row", "text", F.lit(0).cast("long")))
+    return rows.join(known, "key", "left").select("row", "row.text", "known").mapInArrow(_replace_batches, schema)
 
 
 def without_personal(docs: DataFrame, key: bytes | None = None) -> DataFrame:
