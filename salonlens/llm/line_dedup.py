@@ -68,9 +68,14 @@ def runs(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _run_batches(batches, least_words: int):
     for batch in batches:
-        names = [np.unique(runs(text or "", least_words)[2]) for text in batch.column("text").to_pylist()]
+        names, again = [], []
+        for text in batch.column("text").to_pylist():
+            all_of = runs(text or "", least_words)[2]
+            names.append(np.unique(all_of))
+            again.append(len(names[-1]) < len(all_of))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("place"), pa.array(names, pa.list_(pa.int64()))], ["key", "place", "names"]
+            [batch.column("key"), batch.column("place"), pa.array(names, pa.list_(pa.int64())), pa.array(again, pa.bool_())],
+            ["key", "place", "names", "again"],
         )
 
 
@@ -79,10 +84,11 @@ def _cut_batches(batches, least_words: int):
         texts, counts = [], []
         for text, copies in zip(batch.column("text").to_pylist(), batch.column("copies").to_pylist(), strict=True):
             gone = 0
-            if text:
+            # Null where nothing of the text is repeated, here or elsewhere.
+            if text and copies is not None:
                 start, stop, names = runs(text, least_words)
                 lines, _ = lines_of(text)
-                elsewhere = np.isin(names, np.array(copies or [], np.int64))
+                elsewhere = np.isin(names, np.array(copies, np.int64))
                 again = np.ones(len(names), bool)
                 again[np.unique(names, return_index=True)[1]] = False
                 drop = np.zeros(len(lines) + 1, np.int64)
@@ -99,19 +105,20 @@ def _cut_batches(batches, least_words: int):
 def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``row`` (all columns of ``docs``), ``text`` without later copies, and ``lines_removed``."""
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("key"), place.alias("place"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), place.alias("place"))
     found = stored(
-        rows.select("key", "place", "text").mapInArrow(
-            lambda b: _run_batches(b, least_words), "key long, place long, names array<long>"
+        rows.select("key", "place", "row.text").mapInArrow(
+            lambda b: _run_batches(b, least_words), "key long, place long, names array<long>, again boolean"
         ),
         "runs",
     )
     each = found.select("key", "place", F.explode("names").alias("name"))
     firsts = each.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    copies = each.join(firsts.select("name", "first"), "name").where("place > first")
-    copies = copies.groupBy("key").agg(F.collect_set("name").alias("copies"))
+    copies = each.join(firsts.select("name", "first"), "name").where("place > first").select("key", "name")
+    within = found.where("again").select("key", F.lit(None).cast("long").alias("name"))
+    copies = copies.union(within).groupBy("key").agg(F.collect_set("name").alias("copies"))
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("lines_removed", T.LongType())])
-    return rows.join(copies, "key", "left").select("row", "text", "copies").mapInArrow(lambda b: _cut_batches(b, least_words), schema)
+    return rows.join(copies, "key", "left").select("row", "row.text", "copies").mapInArrow(lambda b: _cut_batches(b, least_words), schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
