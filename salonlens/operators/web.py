@@ -157,11 +157,16 @@ def _fill_zero(df: DataFrame, *cols: str) -> DataFrame:
 
 def kpis_by(events: DataFrame, sessions: DataFrame, keys: list[str]) -> DataFrame:
     """Users, sessions, page views and engagement rate per ``keys`` (maybe none)."""
-    session_part = sessions.groupBy(*keys).agg(
+    # Counted per user first, so that one pass over the sessions gives users and sessions.
+    per_user = sessions.groupBy(*keys, "user_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("engaged").alias("_engaged"),
     )
-    users_part = sessions.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
+    session_part = per_user.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("_engaged").alias("_engaged"),
+    )
     views_part = (
         events.where(F.col("event_name") == "page_view")
         .select(*keys, "event_id")
@@ -169,9 +174,7 @@ def kpis_by(events: DataFrame, sessions: DataFrame, keys: list[str]) -> DataFram
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("page_views"))
     )
-    return session_part.unionByName(users_part, allowMissingColumns=True).unionByName(
-        views_part, allowMissingColumns=True
-    )
+    return session_part.unionByName(views_part, allowMissingColumns=True)
 
 
 def _finish_kpis(df: DataFrame, keys: list[str]) -> DataFrame:
