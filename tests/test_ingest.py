@@ -13,7 +13,7 @@ from salonlens.plans import ingest as jobs
 from salonlens.sources import exports as ex
 from salonlens.sources import read_table
 from salonlens.sources.tables import INPUT_SCHEMAS
-from tests.conftest import data_dirs
+from tests.conftest import data_dirs, data_root
 
 
 def _files(spark, data_dir):
@@ -160,3 +160,23 @@ def test_loaded_tables_match_plain_parse(spark, case, tmp_path):
         ]
         key = lambda t: tuple((v is None, str(v)) for v in t)
         assert sorted(got, key=key) == sorted(expected, key=key), kind
+
+
+def test_append_grows_tables_by_what_it_reports(spark, tmp_path):
+    data_dir, warehouse = os.path.join(data_root(), "sf0.001"), str(tmp_path / "wh")
+    lines = read_table(spark, data_dir, "export_lines")
+    # Made up for the test: a file whose columns are not those of its kind.
+    wrong = [{"file_name": "followers/wrong.csv", "line_no": i, "line": text} for i, text in enumerate(["a;b", "1;2"], 1)]
+    lines = lines.unionByName(spark.createDataFrame(wrong, lines.select("file_name", "line_no", "line").schema))
+    jobs.stage_inputs(spark, data_dir, warehouse)
+
+    def sizes():
+        return {kind: spark.read.parquet(f"{warehouse}/{kind}").count() for kind in ex.EXPORT_KINDS}
+
+    before = sizes()
+    for times in (1, 2):
+        decisions = jobs.append_files(spark, lines, warehouse).collect()
+        added = {kind: sum(r.appended_rows for r in decisions if r.kind == kind) for kind in ex.EXPORT_KINDS}
+        assert sum(added.values()) > 0
+        assert [r.accepted for r in decisions if r.file_name == "followers/wrong.csv"] == [False]
+        assert sizes() == {kind: before[kind] + times * added[kind] for kind in ex.EXPORT_KINDS}
