@@ -5,7 +5,7 @@ folder:
 
 * ``exact_dedup``     groups of identical texts.
 * ``near_dedup``      groups of nearly identical texts, by MinHash.
-* ``line_dedup``      runs of lines that repeat across documents, by a suffix array.
+* ``line_dedup``      runs of words that repeat across documents, by prefix doubling.
 * ``surrogates``      personal data replaced by invented values of the same kind.
 * ``toxicity``        a classifier over character n-grams.
 * ``quality``         a classifier over document statistics.

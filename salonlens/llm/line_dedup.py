@@ -1,16 +1,17 @@
-"""Repeated passages: runs of lines that stand in several documents, kept once.
+"""Repeated passages: runs of words that stand in several documents, kept once.
 
-A line ends at a line break or a sentence's end.  Every place in a document where a line
-begins is a suffix of its sequence of line ids.  Prefix doubling ranks the suffixes by
-their first 1, 2, 4, ... lines; ranks are hashes of what they stand for, so equal prefixes
-get equal ranks in every task.  Two overlapping ranks name a prefix of any length, and
-suffixes that share such a name form an interval of the suffix array with at least that
-common prefix.
+A run may begin and end anywhere in a sentence.  Prefix doubling names the runs that begin
+at each word by their first 1, 2, 4, ... words; names are hashes of what they stand for, so
+equal runs get equal names in every task.  Two overlapping names give that of a run of any
+length.  Every longer repeated passage is the union of repeated runs of ``least_words``
+words, so all of it is found and nothing shorter is.
 
-An interval is looked up at the depth where a run reaches ``least_words``, forwards from
-each line and backwards from each line.  Every maximal repeated run of at least so many
-words is the union of such pieces, so all of it is found and nothing shorter is.  The copy
-in the smallest doc_id stays, and within a document the first one; later copies go.
+Most runs stand nowhere else, so not all are compared.  A run's mark is the smallest name
+among the shorter runs in it; neighbours mostly share theirs, and equal runs have equal
+marks.  Marks are compared first, and then all runs whose mark stands in several documents.
+
+The copy in the smallest doc_id stays, and within a document the first one, whole; later
+copies go.  White space and line breaks between words make no difference.
 
 Null and empty texts stay as they are.  Rows of one doc_id count as one document, and rows
 without a doc_id come last and are no copies of each other.
@@ -19,9 +20,11 @@ without a doc_id come last and are no copies of each other.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,99 +32,127 @@ from pyspark.sql import types as T
 
 from salonlens.llm.shingles import mixed
 from salonlens.llm.store import stored, table
+from salonlens.llm.words import slices, words_of
 
 LEAST_WORDS = 50
-_LINE = re.compile(r"(?<=[.!?])[ \t]+|\n+")
+_WORD = re.compile(r"[^ \t-\r]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def lines_of(text: str) -> tuple[list[str], np.ndarray]:
-    """The lines of a text and where each begins; a line includes the white space after it."""
-    starts = np.array([0, *(m.end() for m in _LINE.finditer(text)), len(text)])
-    starts = starts[np.append(True, np.diff(starts) > 0)]
-    return [text[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)], starts
-
-
-def runs(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, line after the last, and name of every shortest run with enough words."""
-    lines, _ = lines_of(text)
-    words = np.append(0, np.cumsum([len(line.split()) for line in lines], dtype=np.int64))
-    if words[-1] < least_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    ahead = np.searchsorted(words, words[:-1] + least_words)
-    first = np.flatnonzero(ahead < len(words))
-    last = np.flatnonzero(words >= least_words)
-    back = np.searchsorted(words, words[last] - least_words, side="right") - 1
-    both = np.unique(np.append(first * len(words) + ahead[first], back * len(words) + last))
-    start, stop = both // len(words), both % len(words)
-    ranks = [np.array([xxhash.xxh3_64_intdigest(line.strip().encode("utf-8", "surrogatepass")) for line in lines], np.uint64)]
-    while 2 ** len(ranks) <= (stop - start).max():
-        half, lower = 2 ** (len(ranks) - 1), ranks[-1]
-        ranks.append(mixed(lower[: len(lower) - half] * _ODD + lower[half:]))
-    depth = np.frexp(stop - start)[1] - 1
-    names = np.zeros(len(start), np.uint64)
-    for level in np.unique(depth):
-        at = depth == level
-        names[at] = ranks[level][start[at]] * _ODD + ranks[level][stop[at] - 2**level]
-    return start, stop, mixed(names + (stop - start).astype(np.uint64)).view(np.int64)
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = np.minimum(values[:-step], values[step:]), done + step
+    return values
+
+
+def runs(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Of every text, the names and marks of its runs of ``least_words`` words, by first word."""
+    words = words_of(texts, lower=False)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.distinct.cast(pa.binary()).to_pylist()), np.uint64, len(words.distinct))
+    names = marks = np.zeros(0, np.uint64)
+    if len(words.codes) >= least_words:
+        level, length = mixed(hashes[words.codes]), 1
+        short = level
+        while 2 * length <= least_words:
+            level, length = mixed(level[:-length] * _ODD + level[length:]), 2 * length
+            if length <= least_words // 2:
+                short = level
+        rest = least_words - length
+        names = mixed(level[: len(level) - rest] * _ODD + level[rest:])
+        marks = _smallest(short, len(short) - len(names) + 1)
+    start = 0
+    for end in words.ends.tolist():
+        stop = max(start, end - least_words + 1)
+        yield names[start:stop].view(np.int64), marks[start:stop].view(np.int64)
+        start = end
+
+
+def _mark_batches(batches, least_words: int):
+    for batch in batches:
+        for part in slices(batch):
+            found, again = [], []
+            for names, marks in runs(part.column("text"), least_words):
+                found.append(np.unique(marks[np.diff(marks, prepend=~marks[:1]) != 0]))
+                again.append(len(np.unique(names)) < len(names))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), part.column("place"), pa.array(found, pa.list_(pa.int64())), pa.array(again, pa.bool_())],
+                ["key", "place", "names", "again"],
+            )
 
 
 def _run_batches(batches, least_words: int):
     for batch in batches:
-        names, again = [], []
-        for text in batch.column("text").to_pylist():
-            all_of = runs(text or "", least_words)[2]
-            names.append(np.unique(all_of))
-            again.append(len(names[-1]) < len(all_of))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("key"), batch.column("place"), pa.array(names, pa.list_(pa.int64())), pa.array(again, pa.bool_())],
-            ["key", "place", "names", "again"],
-        )
+        for part in slices(batch):
+            found = [
+                np.unique(names[np.isin(marks, shared.values.to_numpy())])
+                for (names, marks), shared in zip(runs(part.column("text"), least_words), part.column("shared"), strict=True)
+            ]
+            yield pa.RecordBatch.from_arrays([part.column("key"), part.column("place"), pa.array(found, pa.list_(pa.int64()))], ["key", "place", "names"])
+
+
+def _without(text: str, names: np.ndarray, copies: np.ndarray, least_words: int) -> tuple[str, int]:
+    """The text without its copied runs, and how many words went."""
+    begins = np.arange(len(names))
+    _, first, which = np.unique(names, return_index=True, return_inverse=True)
+    # A run that overlaps its own first copy loses only what lies behind that copy.
+    start = np.where(first[which] < begins, np.maximum(begins, first[which] + least_words), begins + least_words)
+    start = np.where(np.isin(names, copies), begins, start)
+    words = len(names) + least_words - 1
+    drop = np.bincount(start, minlength=words + 1) - np.bincount(begins + least_words, minlength=words + 1)
+    cut = np.cumsum(drop)[:words] > 0
+    edges = np.flatnonzero(np.diff(cut, prepend=False, append=False)).tolist()
+    places = [0, *[m.start() for m in _WORD.finditer(text)][1:], len(text)]
+    kept = [0, *(places[e] for e in edges), len(text)]
+    return "".join(text[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)), int(cut.sum())
 
 
 def _cut_batches(batches, least_words: int):
     for batch in batches:
-        texts, counts = [], []
-        for text, copies in zip(batch.column("text").to_pylist(), batch.column("copies").to_pylist(), strict=True):
-            gone = 0
+        for part in slices(batch):
             # Null where nothing of the text is repeated, here or elsewhere.
-            if text and copies is not None:
-                start, stop, names = runs(text, least_words)
-                lines, _ = lines_of(text)
-                elsewhere = np.isin(names, np.array(copies, np.int64))
-                again = np.ones(len(names), bool)
-                again[np.unique(names, return_index=True)[1]] = False
-                drop = np.zeros(len(lines) + 1, np.int64)
-                np.add.at(drop, start[elsewhere | again], 1)
-                np.add.at(drop, stop[elsewhere | again], -1)
-                cut = np.cumsum(drop)[:-1] > 0
-                gone = int(cut.sum())
-                text = "".join(line for line, c in zip(lines, cut.tolist(), strict=True) if not c) if gone else text
-            texts.append(text)
-            counts.append(gone)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["row", "text", "lines_removed"])
+            some = pc.is_valid(part.column("copies"))
+            texts, counts = part.column("text").to_pylist(), np.zeros(len(part), np.int64)
+            at = np.flatnonzero(some.to_numpy(zero_copy_only=False)).tolist()
+            for i, (names, _), copies in zip(at, runs(part.column("text").filter(some), least_words), part.column("copies").filter(some), strict=True):
+                texts[i], counts[i] = _without(texts[i], names, copies.values.to_numpy(), least_words)
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string()), pa.array(counts)], ["row", "text", "words_removed"])
+
+
+def _shared(found: DataFrame) -> DataFrame:
+    """``key``, ``place``, ``name`` and its ``first`` place, for names that stand in several places."""
+    each = found.select("key", "place", F.explode("names").alias("name"))
+    firsts = each.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    return each.join(firsts.select("name", "first"), "name")
 
 
 def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``text`` without later copies, and ``lines_removed``."""
+    """``row`` (all columns of ``docs``), ``text`` without later copies, and ``words_removed``."""
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), place.alias("place"))
-    found = stored(
+    marked = stored(
         rows.select("key", "place", "row.text").mapInArrow(
-            lambda b: _run_batches(b, least_words), "key long, place long, names array<long>, again boolean"
+            lambda b: _mark_batches(b, least_words), "key long, place long, names array<long>, again boolean"
+        ),
+        "marks",
+    )
+    shared = _shared(marked).groupBy("key").agg(F.collect_set("name").alias("shared"))
+    found = stored(
+        rows.select("key", "place", "row.text").join(shared, "key").mapInArrow(
+            lambda b: _run_batches(b, least_words), "key long, place long, names array<long>"
         ),
         "runs",
     )
-    each = found.select("key", "place", F.explode("names").alias("name"))
-    firsts = each.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    copies = each.join(firsts.select("name", "first"), "name").where("place > first").select("key", "name")
-    within = found.where("again").select("key", F.lit(None).cast("long").alias("name"))
+    copies = _shared(found).where("place > first").select("key", "name")
+    within = marked.where("again").select("key", F.lit(None).cast("long").alias("name"))
     copies = copies.union(within).groupBy("key").agg(F.collect_set("name").alias("copies"))
-    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("lines_removed", T.LongType())])
+    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("words_removed", T.LongType())])
     return rows.join(copies, "key", "left").select("row", "row.text", "copies").mapInArrow(lambda b: _cut_batches(b, least_words), schema)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document holds."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_runs(docs).select("row.doc_id", "text", "lines_removed")
+    return drop_repeated_runs(docs).select("row.doc_id", "text", "words_removed")
