@@ -5,15 +5,23 @@ of every token there.  A document's score is the sum of its tokens' conditional
 probabilities, a pseudo-likelihood: no token is predicted from itself.
 
 Tokens are the corpus's most frequent words, counted over all documents, and classes of
-rarer words by their hash.  Every task trains a copy of the network on its own documents,
-and the copies are averaged by the number of places they learned from, so all documents
-take part and no task or the driver sees more than one network's size at a time.
+rarer words by their hash.  A rarer word's chance is that of its class times the word's
+share of the class, so every word has its own.  The shares of the ``COMMON`` commonest
+words are sent to every task; all others are joined from the stored counts.
+
+Every task trains a copy of the network on every place of its own documents, and the
+copies are averaged by the number of places they learned from, so all documents take part
+and no task or the driver sees more than one network's size at a time.
+
+A word that was not counted is taken to be as rare as one that was seen once.
 
 A null or empty text has no tokens, a sum of 0 and no mean.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salonlens.llm.store import stored, table
-from salonlens.llm.words import slices, words_of
+from salonlens.llm.words import Words, slices, words_of
 
 FREQUENT, CLASSES = 320, 192
 TOKENS = FREQUENT + CLASSES
 WIDTH = 16
 SIDE = 2
-#: A document's places are learned from at this distance from each other, in every document.
-STRIDE = 8
+#: Most words whose counts are sent to every task, a few megabytes.
+COMMON = 100_000
 _OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 _SHAPES = [(len(_OFFSETS), TOKENS + 1, WIDTH), (WIDTH, TOKENS), (TOKENS,)]
 
@@ -46,12 +54,15 @@ def start(shares: np.ndarray) -> np.ndarray:
     return np.concatenate([x.ravel() for x in layers]).astype(np.float32)
 
 
-def tokens_of(texts: pa.Array, frequent: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts in a row, and where each text ends."""
-    words = words_of(texts)
-    own = [frequent.get(w, -1) for w in words.distinct.to_pylist()]
-    own = [t if t >= 0 else FREQUENT + xxhash.xxh3_64_intdigest(w) % CLASSES for t, w in zip(own, words.distinct.to_pylist(), strict=True)]
-    return np.array(own, np.int64)[words.codes], words.ends
+def token_of(word: str, frequent: dict[str, int]) -> int:
+    """A frequent word's own token, or the class of a rarer one."""
+    own = frequent.get(word)
+    return FREQUENT + xxhash.xxh3_64_intdigest(word) % CLASSES if own is None else own
+
+
+def tokens_of(words: Words, frequent: dict[str, int]) -> np.ndarray:
+    """The tokens of all texts in a row."""
+    return np.array([token_of(w, frequent) for w in words.distinct.to_pylist()], np.int64)[words.codes]
 
 
 def _around(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -66,15 +77,6 @@ def _around(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return around
 
 
-def _chances(flat: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hidden layer and every token's log probability, for each place."""
-    context, output, bias = _parts(flat)
-    hidden = np.tanh(sum(context[i][around[:, i]] for i in range(len(_OFFSETS))))
-    odds = hidden @ output + bias
-    odds -= odds.max(1, keepdims=True)
-    return hidden, odds - np.log(np.exp(odds).sum(1, keepdims=True))
-
-
 def _own_chances(flat: np.ndarray, there: np.ndarray, around: np.ndarray) -> np.ndarray:
     """The log probability of the tokens that are there."""
     context, output, bias = _parts(flat)
@@ -90,85 +92,139 @@ def _own_chances(flat: np.ndarray, there: np.ndarray, around: np.ndarray) -> np.
 
 def train(flat: np.ndarray, tokens: np.ndarray, around: np.ndarray, square: np.ndarray, rate: float = 0.05) -> None:
     """One pass over the given places, changing the network in place."""
+    cut = len(_OFFSETS) * (TOKENS + 1) * WIDTH
+    vectors, vector_squares = flat[:cut].reshape(-1, WIDTH), square[:cut].reshape(-1, WIDTH)
+    # The bias is one more row of the output layer, read by a last column of ones.
+    output, output_squares = flat[cut:].reshape(-1, TOKENS), square[cut:].reshape(-1, TOKENS)
     for first in range(0, len(tokens), 512):
-        there, places = tokens[first : first + 512], around[first : first + 512]
-        hidden, logs = _chances(flat, places)
-        error = np.exp(logs)
-        error[np.arange(len(there)), there] -= 1
-        error /= len(there)
-        slope = np.zeros_like(flat)
-        context, output, bias = _parts(slope)
-        output += hidden.T @ error
-        bias += error.sum(0)
-        back = (error @ _parts(flat)[1].T) * (1 - hidden**2)
-        for i in range(len(_OFFSETS)):
-            np.add.at(context[i], places[:, i], back)
-        square += slope**2
-        flat -= rate * slope / (np.sqrt(square) + 1e-6)
+        there = tokens[first : first + 512]
+        places = around[first : first + 512] + np.arange(len(_OFFSETS)) * (TOKENS + 1)
+        hidden = np.tanh(vectors[places].sum(1))
+        wide = np.column_stack([hidden, np.ones(len(there), np.float32)])
+        odds = wide @ output
+        most = odds.max()
+        if most > 60 or most < -60:
+            odds -= odds.max(1, keepdims=True)
+        np.exp(odds, out=odds)
+        sums = odds.sum(1, keepdims=True) * len(there)
+        slope = (wide / sums).T @ odds
+        own, added = _sums(there, wide)
+        slope[:, own] -= added.T / len(there)
+        back = ((odds @ output[:-1].T) / sums - output[:-1, there].T / len(there)) * (1 - hidden**2)
+        output_squares += slope**2
+        output -= rate * slope / (np.sqrt(output_squares) + 1e-6)
+        # Vectors of tokens that are not near have no slope and stay.
+        near, slope = _sums(places.ravel(), np.repeat(back, len(_OFFSETS), axis=0))
+        vector_squares[near] += slope**2
+        vectors[near] -= rate * slope / (np.sqrt(vector_squares[near]) + 1e-6)
+
+
+def _sums(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of each one's rows."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[begins], np.add.reduceat(rows[order], begins, axis=0)
 
 
 def _count_batches(batches):
     for batch in batches:
         for part in slices(batch):
             words = words_of(part.column("text"))
-            yield pa.RecordBatch.from_arrays([words.distinct, pa.array(np.bincount(words.codes, minlength=len(words.distinct)))], ["word", "times"])
+            classes = [token_of(w, {}) for w in words.distinct.to_pylist()]
+            times = np.bincount(words.codes, minlength=len(words.distinct))
+            yield pa.RecordBatch.from_arrays([words.distinct, pa.array(classes, pa.int32()), pa.array(times)], ["word", "token", "times"])
 
 
 def _train_batches(batches, frequent: dict[str, int], flat: np.ndarray):
     flat, square, number = flat.copy(), np.full_like(flat, 1e-6), 0
     for batch in batches:
         for part in slices(batch):
-            tokens, ends = tokens_of(part.column("text"), frequent)
-            begins = np.repeat(ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0))
-            chosen = np.flatnonzero((np.arange(len(tokens)) - begins) % STRIDE == STRIDE // 2)
-            train(flat, tokens[chosen], _around(tokens, ends)[chosen], square)
-            number += len(chosen)
+            words = words_of(part.column("text"))
+            tokens = tokens_of(words, frequent)
+            train(flat, tokens, _around(tokens, words.ends), square)
+            number += len(tokens)
     if number:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat.astype(float) * number), pa.array(np.full(len(flat), number))], ["slot", "value", "number"])
 
 
-def _score_batches(batches, frequent: dict[str, int], flat: np.ndarray):
+def _score_batches(batches, model: Model, common):
+    """Scores without the shares of the words in ``rare``, each listed as often as it stands there."""
+    shares = common.value
     for batch in batches:
         for part in slices(batch):
-            tokens, ends = tokens_of(part.column("text"), frequent)
+            words = words_of(part.column("text"))
+            tokens, ends = tokens_of(words, model.frequent), words.ends
             around, own = _around(tokens, ends), np.zeros(len(tokens))
             for first in range(0, len(tokens), 4096):
                 there = tokens[first : first + 4096]
-                own[first : first + 4096] = _own_chances(flat, there, around[first : first + 4096])
-            before = np.append(0.0, np.cumsum(own))
+                own[first : first + 4096] = _own_chances(model.flat, there, around[first : first + 4096])
+            share = np.array([0.0 if w in model.frequent else shares.get(w, np.nan) for w in words.distinct.to_pylist()])[words.codes]
+            rare = np.isnan(share)
+            before = np.append(0.0, np.cumsum(own + np.where(rare, 0.0, share)))
             number = np.diff(ends, prepend=0)
             total = before[ends] - before[ends - number]
-            mean = pa.array(total / np.maximum(number, 1), mask=number == 0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(number), pa.array(total), mean], ["doc_id", "tokens", "log_likelihood", "mean_log_likelihood"])
+            listed = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(rare))[np.append(0, ends)], pa.int32()), words.distinct.take(pa.array(words.codes[rare]))
+            )
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(number), pa.array(total), listed], ["doc_id", "tokens", "total", "rare"])
+
+
+class Model(NamedTuple):
+    """The frequent words' tokens, the network, and every rarer word's ``word``, ``token`` and ``times``.
 
+    ``totals`` counts the words of each class.
+    """
 
-def fitted(docs: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """The frequent words and the network, from all documents."""
-    counts = docs.select("text").mapInArrow(_count_batches, "word string, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    counts = stored(counts, "word_counts")
+    frequent: dict[str, int]
+    flat: np.ndarray
+    counts: DataFrame
+    totals: dict[int, int]
+
+
+def fitted(docs: DataFrame) -> Model:
+    """The model of all documents."""
+    counts = docs.select("text").mapInArrow(_count_batches, "word string, token int, times long")
+    counts = stored(counts.groupBy("word", "token").agg(F.sum("times").alias("times")), "word_counts")
     top = counts.orderBy(F.desc("times"), "word").limit(FREQUENT).collect()
-    total = counts.agg(F.sum("times")).first()[0] or 0
     frequent = {r.word: i for i, r in enumerate(top)}
+    counts = counts.where(~F.col("word").isin(list(frequent)))
+    totals = {r.token: r.times for r in counts.groupBy("token").agg(F.sum("times").alias("times")).collect()}
     shares = np.ones(TOKENS)
     shares[: len(top)] += [r.times for r in top]
-    shares[FREQUENT:] += (total - sum(r.times for r in top)) / CLASSES
+    for token, times in totals.items():
+        shares[token] += times
     flat = start(shares / shares.sum())
     copies = docs.select("text").mapInArrow(lambda b: _train_batches(b, frequent, flat), "slot int, value double, number long")
     mean = copies.groupBy("slot").agg((F.sum("value") / F.sum("number")).alias("value")).collect()
     for r in mean:
         flat[r.slot] = r.value
-    return frequent, flat
+    return Model(frequent, flat, counts, totals)
 
 
-def scored(docs: DataFrame, frequent: dict[str, int], flat: np.ndarray) -> DataFrame:
+def scored(docs: DataFrame, model: Model, common: int = COMMON) -> DataFrame:
     """Per row: doc_id, tokens, log_likelihood (the sum) and mean_log_likelihood."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda b: _score_batches(b, frequent, flat), f"doc_id {kind}, tokens long, log_likelihood double, mean_log_likelihood double"
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    top = model.counts.orderBy(F.desc("times"), "word").limit(common).collect()
+    known = spark.sparkContext.broadcast({r.word: float(np.log(r.times / model.totals[r.token])) for r in top})
+    network = model._replace(counts=None)
+    rows = docs.select("doc_id", "text").mapInArrow(
+        lambda b: _score_batches(b, network, known), f"doc_id {kind}, tokens long, total double, rare array<string>"
+    )
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+    totals = spark.createDataFrame(list(model.totals.items()), "token int, total long")
+    shares = model.counts.join(F.broadcast(totals), "token").select("word", F.log(F.col("times") / F.col("total")).alias("share"))
+    # A word that was not counted has no class here; it is as rare as one seen once in a class of the mean size.
+    unseen = -float(np.log(max(1.0, sum(model.totals.values()) / CLASSES)))
+    rare = rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
+    rare = rare.join(shares, "word", "left").groupBy("row").agg(F.sum(F.col("times") * F.coalesce("share", F.lit(unseen))).alias("more"))
+    total = F.col("total") + F.coalesce("more", F.lit(0.0))
+    return rows.join(rare, "row", "left").select(
+        "doc_id", "tokens", total.alias("log_likelihood"), F.when(F.col("tokens") > 0, total / F.col("tokens")).alias("mean_log_likelihood")
     )
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's words are under a network trained on all of them."""
     docs = table(spark, data_dir, "documents")
-    return scored(docs, *fitted(docs))
+    return scored(docs, fitted(docs))

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,14 +19,15 @@ def test_order_matters(spark):
     model = lm.fitted(docs.where("doc_id % 2 = 0"))
     held = docs.where("doc_id % 4 = 1")
     mixed = F.udf(lambda t: " ".join(random.Random(1).sample(t.split(), len(t.split()))))
-    mean = lambda d: lm.scored(d, *model).agg(F.avg("mean_log_likelihood")).first()[0]
+    mean = lambda d: lm.scored(d, model).agg(F.avg("mean_log_likelihood")).first()[0]
     assert mean(held) > mean(held.withColumn("text", mixed("text"))) + 0.5
 
 
 def test_sum_of_single_predictions(make_docs):
     docs = make_docs(["a b c a b", None, "", "x", "a " * 50_000], extra=["tokens", "word"])
-    frequent, flat = lm.fitted(docs)
-    rows = {r.doc_id: r for r in lm.scored(docs, frequent, flat).collect()}
+    model = lm.fitted(docs)
+    frequent, flat = model.frequent, model.flat
+    rows = {r.doc_id: r for r in lm.scored(docs, model).collect()}
     assert [rows[i].tokens for i in range(1, 6)] == [5, 0, 0, 1, 50_000]
     assert rows[2].log_likelihood == 0 and rows[2].mean_log_likelihood is None
     context, output, bias = lm._parts(flat)
@@ -38,6 +40,27 @@ def test_sum_of_single_predictions(make_docs):
     assert rows[1].log_likelihood == pytest.approx(total, rel=1e-4)
 
 
+def test_every_word_has_its_own_chance(make_docs):
+    """Words of one class differ by how often they stand in the corpus, sent to the tasks or joined."""
+    # Made up: 320 words come first, then pairs of a known word and a random string of the same class.
+    filler = " ".join(f"f{i}" for i in range(lm.FREQUENT))
+    gibberish = next(w for w in (f"xq{i}zk" for i in range(10_000)) if lm.token_of(w, {}) == lm.token_of("salon", {}))
+    docs = make_docs([filler] * 40 + ["salon " * 30, gibberish, "salon", f"{gibberish} salon salon"])
+    model = lm.fitted(docs)
+    assert "salon" not in model.frequent and model.totals[lm.token_of("salon", {})] == 35
+    found = [{r.doc_id: r.log_likelihood for r in lm.scored(docs, model, common).collect()} for common in (0, 1, 100)]
+    for rows in found:
+        assert rows[43] - rows[42] == pytest.approx(np.log(33 / 2), rel=1e-4)
+        assert rows == pytest.approx(found[0])
+
+
+def test_every_place_is_learned_from(monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm, "train", lambda flat, tokens, around, square: seen.append(len(tokens)))
+    batch = pa.record_batch({"text": ["a b c", None, "d " * 100]})
+    assert list(lm._train_batches([batch], {}, lm.start(np.ones(lm.TOKENS))))[0].column("number")[0].as_py() == sum(seen) == 103
+
+
 def test_empty_table(make_docs):
     none = make_docs(["a"]).where("false")
-    assert lm.scored(none, *lm.fitted(none)).count() == 0
+    assert lm.scored(none, lm.fitted(none)).count() == 0
