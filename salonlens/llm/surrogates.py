@@ -3,7 +3,8 @@
 Addresses, numbers, secrets and names are found in whole texts and each distinct value
 gets one stand-in, derived from a secret key.  A stand-in keeps the form of what it
 replaces: digits stay digits in the same layout, letters stay in their script and case, a
-woman's name becomes a woman's name.  All mentions of a value get the same stand-in, in
+woman's name becomes a woman's name.  Names are known by a listed given name, a title or
+the words before them; a number is left alone only where all of it is a date.  All mentions of a value get the same stand-in, in
 every document, and a short mention ("Ms Smith") the same as the full one.
 
 Two values never share a stand-in, and no stand-in is a value of the corpus: offers that
@@ -31,13 +32,49 @@ from salonlens.llm.store import stored, table
 
 #: Given names by script and gender; a name is replaced by another of its list.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Carmen Charlotte Claire Elena Emily Emma Hannah Helga Ingrid Isabel Julia Karen Laura Linda Lucia Maria Mary Patricia Sarah Sofia Susan Ursula".split(),
-    ("latin", "m"): "Antonio Carlos David Francisco Hans James John Jorge Jürgen Klaus Lukas Manuel Michael Miguel Paul Peter Philippe Pierre Robert Stefan Thomas Tom William Wolfgang".split(),
-    ("cyrillic", "f"): "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "m"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
+    ("latin", "f"): (
+        "Alice Anna Carmen Charlotte Claire Elena Emily Emma Hannah Helga Ingrid Isabel Julia Karen Laura Linda Lucia Maria Mary Patricia Sarah Sofia Susan "
+        "Ursula Abigail Adriana Agnes Aisha Alexandra Alicia Amanda Amelia Amy Ana Andrea Angela Anita Anja Anke Ann Anne Annette Antonia Astrid Audrey Aurora "
+        "Ayşe Barbara Beatrice Beatriz Bernadette Bianca Birgit Brenda Brigitte Camille Carla Carol Caroline Caterina Catherine Cecilia Chiara Chloe Christina "
+        "Christine Clara Claudia Cristina Cynthia Daniela Deborah Denise Diana Donna Dorothy Edith Eleanor Elisa Elisabeth Elizabeth Elke Ella Ellen Elsa "
+        "Emilia Erika Esther Eva Evelyn Fatima Federica Fiona Francesca Françoise Franziska Frieda Gabriela Gabriele Geneviève Gertrud Gisela Giulia Gloria "
+        "Greta Hanna Heather Heidi Heike Helen Helena Hélène Inès Inge Irene Isabella Isabelle Jacqueline Jane Janet Jennifer Jessica Joan Joanna Johanna "
+        "Josefina Judith Juliette Karin Katarina Katharina Katherine Kathleen Katja Kelly Kerstin Kimberly Kirsten Lara Lea Léa Lena Leonie Lisa Louise Lucy "
+        "Luisa Magdalena Manon Margaret Margarita Marie Marina Marlene Marta Martha Martina Mathilde Megan Melanie Melissa Mercedes Mia Michelle Mila Monica "
+        "Monika Monique Nadia Nadine Nancy Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela Paola Paula Pauline Petra Pia Pilar Priya Rachel Raquel "
+        "Rebecca Regina Renate Rita Roberta Rosa Ruth Sabine Samantha Sandra Sara Silvia Simone Sonia Sophia Sophie Stefanie Stephanie Susanne Svenja Sylvie "
+        "Tanja Teresa Theresa Ulrike Valentina Valeria Valerie Vanessa Vera Veronica Véronique Yasmin Yvonne Zoe"
+    ).split(),
+    ("latin", "m"): (
+        "Antonio Carlos David Francisco Hans James John Jorge Jürgen Klaus Lukas Manuel Michael Miguel Paul Peter Philippe Pierre Robert Stefan Thomas Tom "
+        "William Wolfgang Aaron Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alexander Alexandre Alfred Ali Andreas Andrew André Andrés "
+        "Anthony Antoine Arnaud Arthur Benjamin Bernard Bernd Brian Bruno Charles Christoph Christophe Christopher Claude Daniel Dennis Diego Dieter Dirk "
+        "Dmitri Dominik Donald Douglas Edward Emmanuel Enrique Eric Erik Ernst Fabian Felipe Felix Fernando Florian Francesco Franck François Frank Franz "
+        "Frederick Friedrich Fritz Gabriel Gary George Gerald Gerhard Giovanni Giuseppe Gregory Guillaume Günter Gustav Hassan Heinrich Heinz Helmut Henri "
+        "Henry Herbert Hermann Holger Horst Hugo Ibrahim Ignacio Jack Jacob Jacques Jakob Jan Jason Javier Jean Jeffrey Jens Jérôme Joachim Johann Johannes "
+        "Jonas Jonathan José Joseph Joshua Juan Jules Julian Julien Justin Kai Karl Kenneth Kevin Konrad Kurt Larry Laurent Leo Leon Lorenzo Louis Luca Lucas "
+        "Ludwig Luigi Luis Manfred Marc Marcel Marco Marcus Mario Mark Markus Martin Mateo Matteo Matthew Matthias Max Maximilian Mehmet Mohamed Mohammed "
+        "Moritz Nathan Nicholas Nicolas Niklas Nils Olaf Oliver Olivier Oscar Otto Pablo Patrick Pedro Philip Philipp Rafael Rainer Ralf Raymond Reinhard René "
+        "Ricardo Richard Roberto Roger Roland Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stephan Stephen Steven Sven Théo Theodor Thierry Thorsten "
+        "Tim Timothy Tobias Udo Uwe Vincent Walter Werner Xavier Yusuf Yves"
+    ).split(),
+    ("cyrillic", "f"): (
+        "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна Александра Алина Алла Анастасия Валентина Валерия Варвара Вера Виктория Галина Дарья Евгения "
+        "Екатерина Елизавета Жанна Зинаида Зоя Инна Кира Кристина Ксения Лариса Лидия Людмила Маргарита Марина Надежда Нина Оксана Полина Раиса Софья Тамара "
+        "Юлия"
+    ).split(),
+    ("cyrillic", "m"): (
+        "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей Анатолий Антон Аркадий Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Владислав "
+        "Вячеслав Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Павел Пётр Роман Станислав Степан "
+        "Тимофей Фёдор Юрий Яков"
+    ).split(),
 }
 #: Titles that a family name follows.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Monsieur Madame Г-н Г-жа".split()
+#: What stands before a name of any kind, given names that are not listed included.
+BEFORE_NAMES = "my name is|my name's|regards,|sincerely,|yours truly,|ich heiße|mein name ist|grüßen,?|je m'appelle|me llamo|mi nombre es|mi chiamo|меня зовут"
+#: What stands before a number that is one to call, however it is written.
+BEFORE_PHONES = "phone|tel|telefon|téléphone|teléfono|тел|mobile|mobil|cell|call|fax|whatsapp|ring"
 #: Endings of family names that tell the gender; the stand-in ends alike.
 ENDINGS = "ская ский ова ева ина ов ев ин".split()
 SYLLABLES = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
@@ -45,18 +82,33 @@ SYLLABLES = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдзклм
 _GIVEN = {n: group for group in GIVEN_NAMES.values() for n in group}
 _CAPITAL = "[A-ZÀ-ÖØ-ÞА-ЯЁ]"
 _FAMILY = _CAPITAL + r"[\w’'-]*[^\W\d_]"
+_PARTICLES = "(?:(?:[A-ZА-Я]\\.|van|von|der|den|de|du|da|di|del|la|le|bin|al|el) ){0,3}"
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:1[0-9]|20)[0-9]{2}"
+
+
+def _dates(between: str, year: str = _YEAR) -> str:
+    return "|".join(between.join(parts) for parts in ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, year), (_MONTH, _DAY, year)))
+
+
+#: A whole date, or two with a line or slash between them; no digits go on behind it as in a number.
+_DATE = "(?:" + "|".join([_dates("-"), _dates(r"\.", f"(?:{_YEAR}|[0-9]{{2}})"), _dates("/", f"(?:{_YEAR}|[0-9]{{2}})")]) + ")"
 _FOUND = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<![\w-])(?=[\w-]{0,40}?[0-9])(?=[\w-]{0,40}?[A-Za-z])[A-Za-z0-9_-]{20,}(?![\w-]))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![\w]|\.[0-9]))"
+    r"|(?P<date>(?<![\w.+(])(?:" + _DATE + "(?: ?[-–/] ?" + _DATE + r")?(?![./-]?\w)|(?:" + _dates(" ") + r")(?![ ./-]?\w)))"
     r"|(?P<number>(?<![\w.+])(?:[0-9](?:[ -]?[0-9]){12,18}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?!\w))"
-    r"|(?P<phone>(?<![\w.])(?:\+|\(|(?=[0-9]{2,5}[ ./-]))[0-9](?:[ ().-]{0,3}[0-9]){7,14}(?!\w))"
-    r"|(?<!\w)(?:(?P<given>" + "|".join(_GIVEN) + r")(?P<gap> )|(?:" + "|".join(TITLES) + r")\.? )(?P<family>" + _FAMILY + ")"
+    r"|(?P<phone>(?<![\w.])(?:(?:\+|\(|(?<!/)(?=0[0-9]{1,5} ?/))[0-9](?:[ ()./-]{0,3}[0-9]){7,14}"
+    r"|(?=[0-9]{2,5}[ ./-])[0-9](?:[ ().-]{0,3}[0-9]){7,14})(?!\w))"
+    r"|(?P<plain>(?<![\w.+/-])[0-9]{7,12}(?![\w/-]|\.[0-9]))"
+    r"|(?<!\w)(?:" + "|".join(TITLES) + r")\.? (?P<family>" + _FAMILY + ")"
+    r"|(?<!\w)(?i:" + BEFORE_NAMES + r")[ \r\n]{1,2}(?P<first>" + _FAMILY + ")(?: " + _PARTICLES + "(?P<last>" + _FAMILY + "))?"
+    r"|(?<!\w)(?P<given>" + _FAMILY + ")(?= " + _PARTICLES + "(?P<after>" + _FAMILY + "))"
 )
-_DATE = re.compile(r"(?:\d{4}[-./ ]\d{1,2}[-./ ]\d{1,2}|\d{1,2}[-./ ]\d{1,2}[-./ ]\d{4})(?!\d)")
+_CALL = re.compile(r"(?<!\w)(?i:" + BEFORE_PHONES + r")\W{1,3}(?:(?:me|us|him|her|at|on|is|number|no|nr)\W{1,3}){0,3}$")
 #: True for every text that can hold something; also for some that do not.
 SCREEN = (
-    r"@|[0-9](?:[ ().-]{0,3}[0-9]){3}|[A-Za-z0-9_-]{20}|(?:" + "|".join([*_GIVEN, *TITLES]) + r")\.? " + _CAPITAL
+    r"@|[0-9](?:[ ()./-]{0,3}[0-9]){3}|[A-Za-z0-9_-]{20}|(?i:" + BEFORE_NAMES + r")[ \r\n]|(?:" + "|".join([*_GIVEN, *TITLES]) + r")\.? \S"
 )
 
 #: Up to so many mentions, the stand-ins are sent to every task instead of shuffling the texts.
@@ -74,14 +126,21 @@ def mentions(text: str) -> list[Mention]:
     found: list[Mention] = []
     names: dict[str, str] = {}
     for m in _FOUND.finditer(text):
-        kind = next(k for k in ("email", "secret", "address", "number", "phone", "family") if m[k])
-        if kind == "family":
-            names[m["family"]] = "family"
-            if m["given"]:
+        kind = m.lastgroup if m.lastgroup not in ("last", "after") else {"last": "first", "after": "given"}[m.lastgroup]
+        if kind == "given":
+            if m["given"] in _GIVEN:
+                names.setdefault(m["after"], "family")
                 names[m["given"]] = "given"
+        elif kind in ("family", "first"):
+            for name in filter(None, (m["family"], m["first"], m["last"])):
+                names.setdefault(name, "given" if name in _GIVEN and kind == "first" else "family")
+        elif kind == "plain":
+            if re.match("0[1-9][0-9]{7}", m[0]) or _CALL.search(text[max(0, m.start() - 40) : m.start()]):
+                found.append((m.start(), m.end(), "phone", m[0]))
         elif kind in ("number", "phone"):
-            if not _DATE.match(m[0]):
-                found.append((m.start(), m.end(), kind, re.sub(r"[^\d+]", "", m[0])))
+            found.append((m.start(), m.end(), kind, re.sub(r"[^\d+]", "", m[0])))
+        elif kind == "date":
+            continue
         else:
             found.append((m.start(), m.end(), kind, m[0].lower() if kind == "email" else m[0]))
     if names:

@@ -3,6 +3,7 @@
 import re
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -38,6 +39,26 @@ def test_texts(make_docs):
     assert rows[1].n_chars == len(rows[1].text)
 
 
+@pytest.mark.parametrize("text, values", [
+    ("Ring 0171 12 34 567 now", ["0171 12 34 567"]),
+    ("or 030/1234567, +49 30/7654321.", ["030/1234567", "+49 30/7654321"]),
+    ("at 03012345678", ["03012345678"]),
+    ("Call me at 2125551234.", ["2125551234"]),
+    ("Tel. 01.12.34.56.78", ["01.12.34.56.78"]),
+    ("On 2024-05-01 030 1234567 rang", ["030 1234567"]),
+    ("Sophie Dubois left. Dubois came back.", ["Sophie", "Dubois", "Dubois"]),
+    ("Ludwig van Vanderholt", ["Ludwig", "Vanderholt"]),
+    ("My name is Xanthe Okafor.", ["Xanthe", "Okafor"]),
+    ("Best regards,\nTuva Lindqvist", ["Tuva", "Lindqvist"]),
+    ("Open 12.05.2024 - 13.05.2024, 2024-05-01 12:30 and 01/13/2024", []),
+    ("The largest is 2147483647, see https://example.com/2023/10/12345678/", []),
+])
+def test_forms(make_docs, text, values):
+    assert [text[a:b] for a, b, *_ in sg.mentions(text)] == values
+    new = sg.replace_personal(make_docs([text]), KEY).first()
+    assert new.replaced == len(values) and not any(v in new.text for v in values)
+
+
 def test_colliding_offers_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(sg, "_offer_batches", lambda b, key, n: _offers(b, n))
     values = spark.range(12).select(F.lit("phone").alias("kind"), F.col("id").cast("string").alias("value"))
