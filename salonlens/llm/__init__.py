@@ -13,4 +13,7 @@ folder:
 * ``nearest``         exact nearest neighbours of vectors.
 * ``pieces``          encoding text with a sentence-piece vocabulary, and decoding it.
 * ``packing``         token sequences of one length, cut from the whole corpus.
+* ``token_files``     token ids in compact binary files, and reading them back.
+* ``hard_negatives``  other classes' vectors close to an anchor's own positives.
+* ``fill_in_middle``  documents turned so that a model learns to fill gaps.
 """
