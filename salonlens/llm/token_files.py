@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -38,29 +39,45 @@ BLOCK_IDS = 1 << 20
 #: Words whose ids a worker remembers; when full, it starts afresh.
 REMEMBERED = 400_000
 
-_PLAIN = re.compile("( ?)([A-Za-z]+)([.,]?)")
+#: A word of Latin letters with the space before it, if any.
+_PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 #: First bytes of characters that may be white space, and the byte before the last one of such.
 _MAY_BEGIN_WHITE, _MAY_END_WHITE = np.zeros(256, bool), np.zeros(256, bool)
 _MAY_BEGIN_WHITE[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 _MAY_END_WHITE[[0xC2, 0x80, 0x81, 0x9A]] = True
+#: ASCII letters, and marks that do not belong to letters behind them, as an apostrophe can, nor to special tokens.
+_LETTER = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_MARK = np.isin(np.arange(256), list(b'!"#$%&)*+,.:;?'))
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else the next from 256 on."""
+    prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in prints]
+    return {byte: 256 + n for n, byte in enumerate(others)}
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before every single space between words, and how many cuts come before each text's end.
+    """The texts in parts, and the number of parts up to each text's end.
 
-    Byte-level tokenizers take such a space together with the word behind it and never join
-    anything across it, so the parts can be encoded one by one.
+    Parts begin at single spaces and line breaks between words, behind such line breaks, and
+    at marks behind a letter.  Byte-level tokenizers never join anything across these places,
+    so the parts can be encoded one by one.
     """
     texts = pa.concat_arrays([texts.cast(pa.string())])
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     size = int(ends[-1]) if len(ends) else 0
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:size]
-    spaces = np.flatnonzero(data == 32)
+    spaces = np.flatnonzero((data == 32) | (data == 10))
     left, further = data[np.maximum(spaces - 1, 0)], data[np.maximum(spaces - 2, 0)]
     right = data[np.minimum(spaces + 1, size - 1)]
     white = (left <= 32) | ((left >= 128) & _MAY_END_WHITE[further]) | _MAY_BEGIN_WHITE[right]
     begins = np.zeros(size, bool)
-    begins[spaces[~white]] = True
+    spaces = spaces[~white]
+    begins[spaces] = True
+    breaks = spaces[data[spaces] == 10] + 1
+    begins[breaks[breaks < size]] = True
+    begins[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     starts = np.append(0, ends[:-1])[: len(ends)]
     begins[starts[starts < ends]] = True
     places = np.flatnonzero(begins)
@@ -70,31 +87,36 @@ def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 class SpacedWordEncoder:
-    """Ids of words with the space before them, as a byte-level tokenizer gives them inside a text."""
+    """Ids of words with the white space before them, as a byte-level tokenizer gives them inside a text."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        #: Two bytes an id where the vocabulary allows.
+        self.ids_in = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
-        self.marks = {m: self._whole(m) if m else b"" for m in ("", ".", ",")}
-
-    def _whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def ids(self, word: str) -> bytes:
-        """Little-endian 32-bit ids of one word."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                # Merge rules see a space as this letter.
-                stem = ("Ġ" if plain[1] else "") + plain[2]
-                found = np.array([t.id for t in self.tokenizer.model.tokenize(stem)], "<u4").tobytes()
-                found += self.marks[plain[3]]
-            else:
-                found = self._whole(word)
-            self.known[word] = found
+
+    def _new(self, word: str) -> bytes:
+        if not _PLAIN.fullmatch(word):
+            return array(self.ids_in, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        # The merge rules alone do for a plain word; they see a letter for each byte.
+        if word.isascii():
+            letters = word.replace(" ", "Ġ")
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        return array(self.ids_in, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as numbers of ``ids_in``."""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        known, new = self.known, self._new
+        found = []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = new(word)
+            found.append(ids)
         return found
 
 
@@ -102,8 +124,8 @@ _encoders: dict[str, SpacedWordEncoder] = {}
 
 
 def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Runs of 32-bit ids, one binary value for each end."""
-    offsets = np.append(0, ends * 4).astype(np.int32)
+    """Runs of ids, one binary value for each end."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
@@ -112,25 +134,26 @@ def _encoded(batches, definition: str, end_id: int):
         _encoders.clear()
         _encoders[definition] = SpacedWordEncoder(definition)
     encoder = _encoders[definition]
+    end = array(encoder.ids_in, [end_id])
     for batch in batches:
         for rows in slices(batch):
             words, ends = spaced_words(pc.fill_null(rows.column("text"), ""))
-            ids = [encoder.ids(w) for w in words.dictionary.to_pylist()]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            ids = encoder.ids(words.dictionary.to_pylist())
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // end.itemsize
             # The end mark is one more word, put after each text's last.
             codes = np.insert(words.indices.to_numpy(), ends, len(ids))
             lengths = np.append(lengths, 1)
-            flat = np.frombuffer(b"".join(ids) + np.array([end_id], "<u4").tobytes(), "<u4")
+            flat = np.frombuffer(b"".join(ids) + end.tobytes(), end.typecode)
             tokens = flat[spread((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
             last = np.cumsum(lengths[codes])[ends + np.arange(len(ends))]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _binary(tokens, last)], ["doc_id", "ids"])
 
 
-def _counted(batches):
+def _counted(batches, ids_in: str):
     counts = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
+            found = np.bincount(np.frombuffer(ids.as_buffer(), ids_in))
             if len(found) > len(counts):
                 counts = np.pad(counts, (0, len(found) - len(counts)))
             counts[: len(found)] += found
@@ -138,13 +161,13 @@ def _counted(batches):
     yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(counts[present])], ["id", "n"])
 
 
-def _blocks(batches, coder: rans.Table, block_ids: int, schema: pa.Schema):
+def _blocks(batches, ids_in: str, coder: rans.Table, block_ids: int, schema: pa.Schema):
     shard, before = TaskContext.get().partitionId(), 0
-    names, held, size = [], [], 0
+    names, held, size, width = [], [], 0, array(ids_in).itemsize
 
     def block():
-        coded = rans.encode(np.frombuffer(b"".join(held), "<u4"), coder)
-        lengths = [len(ids) // 4 for ids in held]
+        coded = rans.encode(np.frombuffer(b"".join(held), ids_in), coder)
+        lengths = [len(ids) // width for ids in held]
         row = {"shard": shard, "before": before, "doc_ids": names, "lengths": lengths, **coded._asdict()}
         return pa.RecordBatch.from_pylist([row], schema)
 
@@ -152,7 +175,7 @@ def _blocks(batches, coder: rans.Table, block_ids: int, schema: pa.Schema):
         for name, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
             names.append(name)
             held.append(ids.as_py())
-            size += len(held[-1]) // 4
+            size += len(held[-1]) // width
             if size >= block_ids:
                 yield block()
                 before += size
@@ -168,13 +191,14 @@ def write(
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    ids_in = SpacedWordEncoder(definition).ids_in
     kind = docs.schema["doc_id"].dataType.simpleString()
     tokens = stored(
         docs.select("doc_id", "text").mapInArrow(lambda b: _encoded(b, definition, end_id), f"doc_id {kind}, ids binary"),
         "token-ids",
     )
     # One row per id of the vocabulary, so the table is small whatever the corpus.
-    counts = tokens.mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = tokens.mapInArrow(lambda b: _counted(b, ids_in), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     frequencies = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, np.int64)
     frequencies[counts["id"]] = counts["n"]
     frequencies = rans.scaled(frequencies)
@@ -195,7 +219,7 @@ def write(
     # The hash splits rows that share a doc_id, or have none, over several tasks.
     order = ["doc_id", F.xxhash64("ids")]
     in_order = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.mapInArrow(lambda b: _blocks(b, coder, block_ids, schema), layout).write.parquet(f"{folder}/blocks")
+    in_order.mapInArrow(lambda b: _blocks(b, ids_in, coder, block_ids, schema), layout).write.parquet(f"{folder}/blocks")
     sizes = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
     totals = spark.read.parquet(f"{folder}/blocks").groupBy("shard").agg(F.sum(sizes).alias("ids"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

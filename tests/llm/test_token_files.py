@@ -13,7 +13,7 @@ from tests.conftest import data_dirs
 TEXTS = [
     None, "", " ", "  \t\n ", "Hello, World. it's  2024-05!", " a b\x1fc\x0bd \x0c e", "x  y  z 　 w\u0085 v",
     "é à  ï ñ ", "x" * 30_000, "word " * 9_000, "<|endoftext|> mid  <|endoftext|>dle <|endoftext|>", "漢字 かな 🙂🙂. x",
-    "don't, we'll. 'tis 's", "a\n b \n\nc", "end. ", "ΟΔΟΣ σοφός İstanbul", "१२३ ١٢٣ 12 3",
+    "don't, we'll. 'tis 's", "a\n b \n\nc", "end. ", "one\ntwo***\nthrée's\n'll x\n", "\nÀ_b´ c\t\nd\u2028\ne", "it's they'LL!' 'x' -y-", "ΟΔΟΣ σοφός İstanbul", "१२३ ١٢٣ 12 3",
 ]
 
 
