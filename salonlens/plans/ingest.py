@@ -66,22 +66,30 @@ def stage_inputs(spark: SparkSession, data_dir: str, warehouse: str, names=None)
         replace_table(read_table(spark, data_dir, name), f"{warehouse}/{name}")
 
 
-def append_files(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
-    """Append every accepted file to its kind's table; returns the per-file decisions.
+def kept_decisions(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Which files are accepted, computed once and checkpointed, so that all later steps agree."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(storage_root(spark))
+    return ingest.append_decisions(lines).checkpoint()
 
-    The decision per file is computed once and kept (checkpointed under the
-    storage root) so the rows written and the report always agree.
-    """
-    storage_root(spark)
-    decisions = ingest.append_decisions(lines).checkpoint()
+
+def accepted_rows(lines: DataFrame, decisions: DataFrame, kind: str) -> DataFrame:
+    """The typed rows of one kind's accepted files."""
     accepted = decisions.where("accepted").select("file_name")
+    own = _kind_lines(lines, kind).join(accepted, "file_name", "left_semi")
+    return ex.typed_rows(ex.data_lines(own), kind)
+
+
+def append_files(
+    spark: SparkSession, lines: DataFrame, warehouse: str, decisions: DataFrame | None = None
+) -> DataFrame:
+    """Append every accepted file to its kind's table; returns the per-file decisions."""
+    decisions = kept_decisions(spark, lines) if decisions is None else decisions
     for kind in ex.EXPORT_KINDS:
-        own = _kind_lines(lines, kind).join(accepted, "file_name", "left_semi")
-        rows = ex.typed_rows(ex.data_lines(own), kind)
         target = f"{warehouse}/{kind}"
         if not table_exists(spark, target):
             replace_table(spark.createDataFrame([], INPUT_SCHEMAS[kind]), target)
-        append_rows(rows, target)
+        append_rows(accepted_rows(lines, decisions, kind), target)
     return decisions
 
 
