@@ -1,9 +1,10 @@
 """Import and append jobs for the raw CSV exports.
 
 ``load_exports`` reloads each kind's input table from its export files;
-``append_exports`` appends accepted files to the existing tables.  Each kind
-is processed from its own files only (the ``file_name`` prefix filter reaches
-the Parquet scan), so the work over all kinds reads the lines once.
+``append_exports`` appends accepted files to the existing tables;
+``export_quarantine`` loads only faultless lines and sets the others aside.  The
+lines are parsed once and stored by kind, and each kind's table is then made
+from its own part.
 """
 
 from __future__ import annotations
@@ -15,37 +16,36 @@ from salonlens.operators import ingest
 from salonlens.sources import exports as ex
 from salonlens.sources import read_table
 from salonlens.sources.tables import INPUT_SCHEMAS, new_work_dir, storage_root
-from salonlens.sources.warehouse import append_rows, replace_table, table_exists
+from salonlens.sources.warehouse import append_rows, read_stored, replace_table, table_exists
 
 
-def _kind_lines(lines: DataFrame, kind: str) -> DataFrame:
-    return lines.where(F.col("file_name").startswith(f"{kind}/"))
+def parse_once(spark: SparkSession, lines: DataFrame | ex.Parsed) -> ex.Parsed:
+    """Headers and data lines, parsed and stored, so that later steps only read them."""
+    if isinstance(lines, ex.Parsed):
+        return lines
+    folder = new_work_dir(spark, "parsed-exports")
+    parsed = ex.parse(lines)
+    parsed.heads.write.parquet(f"{folder}/heads")
+    heads = spark.read.schema(parsed.heads.schema).parquet(f"{folder}/heads")
+    data = ex.data_lines(lines, heads)
+    data.write.partitionBy("kind").parquet(f"{folder}/lines")
+    return ex.Parsed(heads, spark.read.schema(data.schema).parquet(f"{folder}/lines"))
 
 
-def kind_rows(lines: DataFrame, kind: str) -> DataFrame:
-    """The typed rows of every file of one kind."""
-    own = _kind_lines(lines, kind)
-    return ex.typed_rows(ex.data_lines(own), kind)
-
-
-def load_exports(spark: SparkSession, lines: DataFrame, warehouse: str) -> list[str]:
+def load_exports(spark: SparkSession, lines: DataFrame | ex.Parsed, warehouse: str) -> list[str]:
     """Replace each kind's table with the rows of all its loaded files.
 
     A kind whose files hold no data line is refused: its old table survives
-    (a first load creates it empty, so later jobs can read it).  Which kinds
-    have data is read from one aggregate of the per-file report, so every
-    kind's rows are parsed and written once.  Returns the kinds reloaded.
+    (a first load creates it empty, so later jobs can read it).  Returns the kinds reloaded.
     """
-    report = ingest.import_report(lines)
+    lines = parse_once(spark, lines)
     # One row per kind: the set of kinds is fixed and small.
-    with_rows = {
-        r.kind for r in report.groupBy("kind").agg(F.sum("data_rows").alias("n")).where("n > 0").collect()
-    }
+    with_rows = {r.kind for r in lines.data.select("kind").distinct().collect()}
     reloaded = []
     for kind in ex.EXPORT_KINDS:
         path = f"{warehouse}/{kind}"
         if kind in with_rows:
-            replace_table(kind_rows(lines, kind), path)
+            replace_table(ex.typed_rows(lines.data, kind), path)
             reloaded.append(kind)
         elif not table_exists(spark, path):
             replace_table(spark.createDataFrame([], INPUT_SCHEMAS[kind]), path)
@@ -54,7 +54,7 @@ def load_exports(spark: SparkSession, lines: DataFrame, warehouse: str) -> list[
 
 def import_exports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load every export into its kind's table; report per file what was loaded."""
-    lines = read_table(spark, data_dir, "export_lines")
+    lines = parse_once(spark, read_table(spark, data_dir, "export_lines"))
     warehouse = warehouse or new_work_dir(spark, "import_exports")
     load_exports(spark, lines, warehouse)
     return ingest.import_report(lines)
@@ -66,24 +66,24 @@ def stage_inputs(spark: SparkSession, data_dir: str, warehouse: str, names=None)
         replace_table(read_table(spark, data_dir, name), f"{warehouse}/{name}")
 
 
-def kept_decisions(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def kept_decisions(spark: SparkSession, lines: DataFrame | ex.Parsed) -> DataFrame:
     """Which files are accepted, computed once and checkpointed, so that all later steps agree."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(storage_root(spark))
     return ingest.append_decisions(lines).checkpoint()
 
 
-def accepted_rows(lines: DataFrame, decisions: DataFrame, kind: str) -> DataFrame:
+def accepted_rows(lines: ex.Parsed, decisions: DataFrame, kind: str) -> DataFrame:
     """The typed rows of one kind's accepted files."""
     accepted = decisions.where("accepted").select("file_name")
-    own = _kind_lines(lines, kind).join(accepted, "file_name", "left_semi")
-    return ex.typed_rows(ex.data_lines(own), kind)
+    return ex.typed_rows(lines.data.where(F.col("kind") == kind).join(accepted, "file_name", "left_semi"), kind)
 
 
 def append_files(
-    spark: SparkSession, lines: DataFrame, warehouse: str, decisions: DataFrame | None = None
+    spark: SparkSession, lines: DataFrame | ex.Parsed, warehouse: str, decisions: DataFrame | None = None
 ) -> DataFrame:
     """Append every accepted file to its kind's table; returns the per-file decisions."""
+    lines = parse_once(spark, lines)
     decisions = kept_decisions(spark, lines) if decisions is None else decisions
     for kind in ex.EXPORT_KINDS:
         target = f"{warehouse}/{kind}"
@@ -112,3 +112,26 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.numeric_column_profile(read_table(spark, data_dir, "export_lines"))
+
+
+def load_strictly(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
+    """Replace each kind's table with its faultless lines and store the others in ``quarantine``.
+
+    The lines are checked once and stored by kind and verdict, so each is either loaded or set
+    aside.  ``quarantine`` keeps every faulty line as it came, with its faults.  Digits behind
+    the point of a whole-number column are dropped.  Returns one row per fault.
+    """
+    folder = new_work_dir(spark, "checked-exports")
+    checked = ingest.strict_lines(lines).withColumn("faulty", F.size("faults") > 0)
+    checked.write.partitionBy("kind", "faulty").parquet(folder)
+    checked = spark.read.schema(checked.schema).parquet(folder)
+    replace_table(checked.where("faulty").select("file_name", "line_no", "line", "faults"), f"{warehouse}/quarantine")
+    for kind in ex.EXPORT_KINDS:
+        replace_table(ex.typed_rows(checked.where(~F.col("faulty")), kind, whole=True), f"{warehouse}/{kind}")
+    faults = read_stored(spark, f"{warehouse}/quarantine")
+    return faults.select("file_name", "line_no", F.inline("faults"))
+
+
+def export_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load only the faultless lines of all exports; report what is wrong with the others, cell by cell."""
+    return load_strictly(spark, read_table(spark, data_dir, "export_lines"), warehouse or new_work_dir(spark, "strict-import"))

@@ -21,7 +21,7 @@ from salonlens.operators import members as mem
 from salonlens.operators import newsletters as news
 from salonlens.operators import revenue as rev
 from salonlens.operators import social
-from salonlens.plans.ingest import load_exports, stage_inputs
+from salonlens.plans.ingest import load_exports, parse_once, stage_inputs
 from salonlens.sources import read_table
 from salonlens.sources.tables import new_work_dir
 from salonlens.sources.warehouse import read_stored, replace_table
@@ -137,7 +137,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str, as_of=mem.DEFAULT_AS_OF,
     file, the refresh per mart and the health per mart.
     """
     warehouse = warehouse or new_work_dir(spark, "nightly")
-    lines = read_table(spark, data_dir, "export_lines")
+    lines = parse_once(spark, read_table(spark, data_dir, "export_lines"))
     load_exports(spark, lines, f"{warehouse}/inputs")
     stage_inputs(spark, data_dir, f"{warehouse}/inputs", ["receipts", "segments"])
     inputs = warehouse_loader(spark, f"{warehouse}/inputs")

@@ -32,7 +32,7 @@ from salonlens.operators import coupons as cp
 from salonlens.operators import members as mem
 from salonlens.operators import revenue as rev
 from salonlens.operators import social
-from salonlens.plans.ingest import accepted_rows, append_files, kept_decisions, stage_inputs
+from salonlens.plans.ingest import accepted_rows, append_files, kept_decisions, parse_once, stage_inputs
 from salonlens.sources import read_table
 from salonlens.sources.tables import INPUT_SCHEMAS, new_work_dir
 from salonlens.sources.warehouse import hadoop_fs, read_stored
@@ -148,6 +148,7 @@ def append_and_refresh(spark: SparkSession, lines: DataFrame, warehouse: str, ma
     before = latest(spark, marts_dir)
     if before is None:
         before = refresh_months(spark, warehouse, marts_dir)
+    lines = parse_once(spark, lines)
     decisions = kept_decisions(spark, lines)
     touched = [
         accepted_rows(lines, decisions, mart.table).select(F.lit(name).alias("mart"), month_of(_date(mart)).alias("month")).distinct()

@@ -180,3 +180,57 @@ def test_append_grows_tables_by_what_it_reports(spark, tmp_path):
         assert sum(added.values()) > 0
         assert [r.accepted for r in decisions if r.file_name == "followers/wrong.csv"] == [False]
         assert sizes() == {kind: before[kind] + times * added[kind] for kind in ex.EXPORT_KINDS}
+
+
+def _faults(name, header, row, sep_only):
+    """What a strict import says about one line, cell by cell."""
+    kind = name.split("/")[0]
+    types = {f.name: f.dataType.simpleString() for f in INPUT_SCHEMAS[kind].fields}
+    if len(row) > len(header) and not sep_only:
+        return [(0, None, None, "fields")]
+    found = []
+    for i, (column, cell) in enumerate(zip(header, row), 1):
+        ours, cell = ex.HEADER_NAMES.get(column, column), cell.strip(" \t")
+        if cell in ("", "NA") or ours not in types:
+            continue
+        if types[ours] == "date" or (kind, ours) == ("coupons", "date"):
+            if _valid_date(cell) is None:
+                found.append((i, column, cell, "date"))
+        elif types[ours] != "string" and not re.fullmatch(r"-?[0-9]+\.?[0-9]*", cell.replace(",", ".")):
+            found.append((i, column, cell, "number"))
+    return found
+
+
+def test_strict_import_sets_faulty_lines_aside(spark, case, tmp_path):
+    data_dir, files = case
+    raw = {(r.file_name, r.line_no): r.line for r in read_table(spark, data_dir, "export_lines").collect()}
+    numbers = {name: sorted(n for f, n in raw if f == name) for name in files}
+    expected, loaded = set(), {kind: 0 for kind in ex.EXPORT_KINDS}
+    for name, (header, rows) in files.items():
+        for number, row in zip(numbers[name][1:], rows):
+            text = raw[name, number].rstrip("\r")
+            faults = _faults(name, header, row, not text.strip(";") or not text.strip(","))
+            expected |= {(name, number, *f) for f in faults}
+            loaded[name.split("/")[0]] += not faults
+    warehouse = str(tmp_path / "warehouse")
+    out = jobs.export_quarantine(spark, data_dir, warehouse)
+    assert out.columns == ["file_name", "line_no", "position", "column", "value", "reason"]
+    assert {tuple(r) for r in out.collect()} == expected and out.count() == len(expected)
+    for kind, n in loaded.items():
+        assert spark.read.parquet(f"{warehouse}/{kind}").count() == n
+    aside = spark.read.parquet(f"{warehouse}/quarantine").collect()
+    assert {(r.file_name, r.line_no, r.line) for r in aside} == {(f, n, raw[f, n]) for f, n in {e[:2] for e in expected}}
+
+
+def test_strict_import_of_odd_cells(spark, tmp_path):
+    # Made-up lines, one oddity each.
+    rows = ["datum;;platform;volgers", "1-2-2025;x;A;12", "1-2-2025;x;A;12,0", "31-2-2025;;A;1.2.3", "NA;; NA ;NA", ";;;;;;;;",
+            "1-2-2025;x;A;12;", "1-2-2025", "", "1-2-2025;x;A; 7 ", '"1-2-2025";x;"A;B";"8"', "2025-02-01;x;A;+5"]
+    lines = spark.createDataFrame([("followers/a.csv", i, r) for i, r in enumerate(rows, 1)], INPUT_SCHEMAS["export_lines"])
+    out = {tuple(r)[1:] for r in jobs.load_strictly(spark, lines, str(tmp_path)).collect()}
+    assert out == {
+        (4, 1, "datum", "31-2-2025", "date"), (4, 4, "volgers", "1.2.3", "number"), (7, 0, None, None, "fields"),
+        (12, 1, "datum", "2025-02-01", "date"), (12, 4, "volgers", "+5", "number"),
+    }
+    loaded = sorted(((r.platform, r.followers) for r in spark.read.parquet(f"{tmp_path}/followers").collect()), key=str)
+    assert loaded == sorted([("A", 12), ("A", 12), ("A", 7), ("A;B", 8), (None, None), (None, None), (None, None), (None, None)], key=str)
