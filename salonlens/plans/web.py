@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from salonlens.operators import pilot, web
+from salonlens.operators import journeys, pilot, web
 from salonlens.sources import read_table
+from salonlens.sources.tables import new_work_dir
 
 
 def _events(spark, data_dir) -> DataFrame:
@@ -72,3 +73,20 @@ def pilot_conclusion(spark, data_dir, before=pilot.BEFORE, after=pilot.AFTER) ->
 
 def web_daily_users_approx(spark, data_dir) -> DataFrame:
     return web.web_daily_users_approx(_events(spark, data_dir))
+
+
+def stored_sessions(spark, data_dir, path: str | None = None) -> DataFrame:
+    """The sessions of the whole log, built once and stored for the reports that look at them repeatedly."""
+    path = path or f"{new_work_dir(spark, 'web-sessions')}/sessions"
+    web_sessions(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def purchase_attribution(spark, data_dir, lookback_days: int = 90, sessions: DataFrame | None = None) -> DataFrame:
+    sessions = stored_sessions(spark, data_dir) if sessions is None else sessions
+    return journeys.purchase_attribution(_events(spark, data_dir), sessions, lookback_days)
+
+
+def abandoned_carts(spark, data_dir, sessions: DataFrame | None = None) -> DataFrame:
+    sessions = stored_sessions(spark, data_dir) if sessions is None else sessions
+    return journeys.abandoned_carts(_events(spark, data_dir), sessions)

@@ -5,7 +5,7 @@ import decimal
 
 import pytest
 
-from salonlens.operators import pilot, web
+from salonlens.operators import journeys, pilot, web
 from salonlens.plans import web as jobs
 from tests.conftest import _norm, assert_same_rows, data_dirs, duck, rows_of
 
@@ -25,6 +25,8 @@ CASES = {
     "pilot_daily": (jobs.pilot_daily, pilot.PILOT_DAILY_SQL),
     "pilot_lift": (jobs.pilot_lift, pilot.PILOT_LIFT_SQL),
     "pilot_conclusion": (jobs.pilot_conclusion, pilot.PILOT_CONCLUSION_SQL),
+    "purchase_attribution": (jobs.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL),
+    "abandoned_carts": (jobs.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
 }
 
 ORDERED = {"web_daily", "web_top_pages", "web_top_sources", "web_devices", "web_search_terms",
