@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salonlens.operators import appointments as appts
 from salonlens.operators import coupons as cp
+from salonlens.operators import loyalty
 from salonlens.operators import members as mem
 from salonlens.operators import newsletters as news
 from salonlens.operators import revenue as rev
@@ -236,3 +237,12 @@ def kpi_scorecard(spark, data_dir) -> DataFrame:
     return score.kpi_scorecard(
         _t(spark, data_dir, "deal_uses"), _t(spark, data_dir, "newsletters"), _t(spark, data_dir, "appointments")
     )
+
+
+# Loyalty
+def cohort_retention(spark, data_dir) -> DataFrame:
+    return loyalty.cohort_retention(_t(spark, data_dir, "members"), _t(spark, data_dir, "deal_uses"))
+
+
+def deal_affinity(spark, data_dir) -> DataFrame:
+    return loyalty.deal_affinity(_t(spark, data_dir, "deal_uses"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from salonlens.operators import journeys, pilot, web
 from salonlens.sources import read_table
 from salonlens.sources.tables import new_work_dir
+from salonlens.streaming import compaction
 
 
 def _events(spark, data_dir) -> DataFrame:
@@ -90,3 +91,9 @@ def purchase_attribution(spark, data_dir, lookback_days: int = 90, sessions: Dat
 def abandoned_carts(spark, data_dir, sessions: DataFrame | None = None) -> DataFrame:
     sessions = stored_sessions(spark, data_dir) if sessions is None else sessions
     return journeys.abandoned_carts(_events(spark, data_dir), sessions)
+
+
+def sessions_compaction(spark, data_dir, path: str | None = None) -> DataFrame:
+    """The current sessions of the live job's log, stored as one table."""
+    log = read_table(spark, data_dir, "session_versions")
+    return compaction.compact(log, path or f"{new_work_dir(spark, 'current-sessions')}/sessions")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 INPUTS = [
     "coupons", "members", "deal_uses", "newsletters", "posts", "followers", "appointments",
-    "receipts", "segments", "web_events", "export_lines",
+    "receipts", "segments", "web_events", "export_lines", "session_versions",
 ]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from salonlens.operators import appointments as appts
 from salonlens.operators import coupons as cp
+from salonlens.operators import loyalty
 from salonlens.operators import members as mem
 from salonlens.operators import newsletters as news
 from salonlens.operators import revenue as rev
@@ -67,6 +68,8 @@ CASES = {
     "top_services": (reports.top_services, appts.TOP_SERVICES_SQL),
     "appointment_total": (reports.appointment_total, appts.APPOINTMENT_TOTAL_SQL),
     "latest_month_snapshot": (reports.latest_month_snapshot, score.LATEST_MONTH_SNAPSHOT_SQL),
+    "cohort_retention": (reports.cohort_retention, loyalty.COHORT_RETENTION_SQL),
+    "deal_affinity": (reports.deal_affinity, loyalty.DEAL_AFFINITY_SQL),
 }
 
 # Reports whose row order is fully determined (ties broken by keys).

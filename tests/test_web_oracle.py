@@ -7,6 +7,7 @@ import pytest
 
 from salonlens.operators import journeys, pilot, web
 from salonlens.plans import web as jobs
+from salonlens.streaming import compaction
 from tests.conftest import _norm, assert_same_rows, data_dirs, duck, rows_of
 
 CASES = {
@@ -26,6 +27,7 @@ CASES = {
     "pilot_lift": (jobs.pilot_lift, pilot.PILOT_LIFT_SQL),
     "pilot_conclusion": (jobs.pilot_conclusion, pilot.PILOT_CONCLUSION_SQL),
     "purchase_attribution": (jobs.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL),
+    "sessions_compaction": (jobs.sessions_compaction, compaction.CURRENT_VERSIONS_SQL),
     "abandoned_carts": (jobs.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
 }
 
