@@ -34,6 +34,11 @@ def tag_periods(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
     return events.where(in_range(b0, b1) | in_range(a0, a1)).withColumn("period", period)
 
 
+def period_sessions(tagged: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    """The sessions of each period, unless they are built already."""
+    return sessionize(tagged, keys=("period",)) if sessions is None else sessions
+
+
 def _period_order() -> F.Column:
     return F.when(F.col("period") == "before", 0).otherwise(1)
 
@@ -46,10 +51,10 @@ def _periods(spark, before, after) -> DataFrame:
     return spark.createDataFrame(rows, "period string, days bigint")
 
 
-def pilot_kpis(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+def pilot_kpis(events: DataFrame, before=BEFORE, after=AFTER, sessions: DataFrame | None = None) -> DataFrame:
     """Users, sessions, page views and engagement rate per period, with its days."""
     tagged = tag_periods(events, before, after)
-    parts = kpis_by(tagged, sessionize(tagged, keys=("period",)), ["period"])
+    parts = kpis_by(tagged, period_sessions(tagged, sessions), ["period"])
     periods = _periods(events.sparkSession, before, after)
     figures = _finish_kpis(parts.unionByName(periods.select("period"), allowMissingColumns=True), ["period"])
     return (
@@ -74,11 +79,11 @@ def pilot_funnels(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
     )
 
 
-def pilot_devices(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+def pilot_devices(events: DataFrame, before=BEFORE, after=AFTER, sessions: DataFrame | None = None) -> DataFrame:
     """Sessions per device and period, with the device's share of the period."""
     tagged = tag_periods(events, before, after)
     per_device = (
-        sessionize(tagged, keys=("period",))
+        period_sessions(tagged, sessions)
         .groupBy("period", "device")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
@@ -86,18 +91,18 @@ def pilot_devices(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
     return per_device.withColumn("share_pct", pct("sessions", total))
 
 
-def pilot_daily(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+def pilot_daily(events: DataFrame, before=BEFORE, after=AFTER, sessions: DataFrame | None = None) -> DataFrame:
     """Sessions per start date in each period."""
     tagged = tag_periods(events, before, after)
     return (
-        sessionize(tagged, keys=("period",))
+        period_sessions(tagged, sessions)
         .groupBy("period", F.to_date("session_start").alias("date"))
         .agg(F.count(F.lit(1)).alias("sessions"))
         .orderBy(_period_order(), "date")
     )
 
 
-def _lift_counts(events: DataFrame, before, after) -> DataFrame:
+def _lift_counts(events: DataFrame, before, after, sessions: DataFrame | None) -> DataFrame:
     """(metric, before, after): the three event counts and mobile sessions.
 
     Event counts are NULL when the event has no row in a period; mobile
@@ -110,7 +115,7 @@ def _lift_counts(events: DataFrame, before, after) -> DataFrame:
         .select(F.col("event_name").alias("metric"), "period", F.col("events").alias("value"))
     )
     mobile = (
-        sessionize(tagged, keys=("period",))
+        period_sessions(tagged, sessions)
         .where(F.col("device") == "mobile")
         .groupBy("period")
         .agg(F.count(F.lit(1)).alias("value"))
@@ -133,9 +138,9 @@ def _lift_counts(events: DataFrame, before, after) -> DataFrame:
     )
 
 
-def pilot_lift(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+def pilot_lift(events: DataFrame, before=BEFORE, after=AFTER, sessions: DataFrame | None = None) -> DataFrame:
     """Change from before to after for three events and mobile sessions, labelled."""
-    counts = _lift_counts(events, before, after)
+    counts = _lift_counts(events, before, after, sessions)
     change = round_half_even(pct(F.col("after") - F.col("before"), "before"), 1)
     missing_event = (F.col("metric") != MOBILE) & (F.col("before").isNull() | F.col("after").isNull())
     label = (
@@ -151,9 +156,9 @@ def pilot_lift(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
     )
 
 
-def pilot_conclusion(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+def pilot_conclusion(events: DataFrame, before=BEFORE, after=AFTER, sessions: DataFrame | None = None) -> DataFrame:
     """The same four changes with missing counts as 0 and a divisor of at least 1."""
-    counts = _lift_counts(events, before, after).select(
+    counts = _lift_counts(events, before, after, sessions).select(
         "metric", F.coalesce("before", F.lit(0)).alias("before"), F.coalesce("after", F.lit(0)).alias("after"), "_order"
     )
     change = round_half_even(

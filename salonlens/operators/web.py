@@ -188,18 +188,21 @@ def _finish_kpis(df: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*keys, "users", "sessions", "page_views", rate.alias("engagement_rate"))
 
 
-def web_kpis(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """One row: users, sessions, page views and engagement rate; zeros without data."""
+def web_kpis(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, sessions: DataFrame | None = None) -> DataFrame:
+    """One row: users, sessions, page views and engagement rate; zeros without data.
+
+    ``sessions`` are those of the range, where they are built already.
+    """
     scoped = range_events(events, start, end)
-    return _finish_kpis(kpis_by(scoped, sessionize(scoped), []), [])
+    return _finish_kpis(kpis_by(scoped, sessionize(scoped) if sessions is None else sessions, []), [])
 
 
-def web_daily(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def web_daily(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, sessions: DataFrame | None = None) -> DataFrame:
     """Users and sessions per date with events, ascending."""
     scoped = range_events(events, start, end).withColumn("date", F.to_date("ts"))
     users = scoped.groupBy("date").agg(F.count_distinct("user_id").alias("users"))
     starts = (
-        sessionize(scoped)
+        (sessionize(scoped) if sessions is None else sessions)
         .groupBy(F.to_date("session_start").alias("date"))
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
@@ -225,10 +228,12 @@ def web_top_pages(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, k: in
     return views.orderBy(F.desc("views"), F.asc_nulls_last("page_path")).limit(k)
 
 
-def web_top_sources(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, k: int = 20) -> DataFrame:
+def web_top_sources(
+    events: DataFrame, start=DEFAULT_START, end=DEFAULT_END, k: int = 20, sessions: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` traffic sources with most sessions (source of a session's first event)."""
     per_source = (
-        sessionize(range_events(events, start, end))
+        (sessionize(range_events(events, start, end)) if sessions is None else sessions)
         .groupBy("source")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )

@@ -3,9 +3,10 @@
 The marts are refreshed first; figures that a mart already holds are read
 from it (``deal_totals`` from the stored deal performance, ``top_cities``
 from the stored revenue per city, the growth trends from the stored monthly
-signups), the rest come from the input tables and the web event log.  The
-result lists each figure with its tab and its number of rows, computed in
-one Spark job whose branches run in parallel.
+signups), the rest come from the input tables and the web event log, whose
+sessions are built once per period shown.  ``dashboard_load`` stores all
+figures; ``dashboard_changes`` stores those that new exports can change before
+and after the exports are appended, and tells how the headlines moved.
 """
 
 from __future__ import annotations
@@ -22,9 +23,17 @@ from salonlens.operators import pilot
 from salonlens.operators import revenue as rev
 from salonlens.operators import scorecard as score
 from salonlens.operators import social, web
-from salonlens.plans.marts import folder_loader, refresh, warehouse_loader
+from salonlens.plans.ingest import append_files, stage_inputs
+from salonlens.plans.marts import Loader, folder_loader, mart_builders, refresh, warehouse_loader
+from salonlens.sources import read_table
 from salonlens.sources.tables import new_work_dir
-from salonlens.sources.warehouse import replace_table
+from salonlens.sources.warehouse import read_stored, store_tables
+
+# The one-row figures whose change is reported.
+HEADLINES = [
+    "coupon_kpis", "member_kpis", "deal_totals", "customer_behaviour",
+    "newsletter_summary", "newsletter_kpis", "social_kpis", "appointment_kpis",
+]
 
 
 def _growth_trends(growth: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,10 +50,8 @@ def _growth_trends(growth: DataFrame) -> tuple[DataFrame, DataFrame]:
     return mom, cumulative
 
 
-def dashboard_figures(spark: SparkSession, inputs, marts, as_of=mem.DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
-    """Each dashboard figure by (tab, figure)."""
-    t = inputs
-    events = t("web_events")
+def shop_figures(t: Loader, marts: Loader, as_of=mem.DEFAULT_AS_OF) -> dict[tuple[str, str], DataFrame]:
+    """The figures that come from the shop's exports, by (tab, figure)."""
     mom, cumulative = _growth_trends(marts("member_growth"))
     return {
         ("home", "kpi_scorecard"): score.kpi_scorecard(t("deal_uses"), t("newsletters"), t("appointments")),
@@ -67,7 +74,6 @@ def dashboard_figures(spark: SparkSession, inputs, marts, as_of=mem.DEFAULT_AS_O
         ("deals", "revenue_monthly"): marts("revenue_monthly"),
         ("deals", "revenue_by_city"): marts("revenue_by_city"),
         ("deals", "top_cities"): marts("revenue_by_city").orderBy(F.desc_nulls_last("revenue"), "city").limit(10),
-        ("deals", "revenue_by_segment"): marts("revenue_by_segment"),
         ("cohorts", "member_growth_cumulative"): cumulative,
         ("cohorts", "retention_split"): rev.retention_split(t("deal_uses")),
         ("cohorts", "appointments_monthly"): appts.appointments_monthly(t("appointments")),
@@ -91,19 +97,31 @@ def dashboard_figures(spark: SparkSession, inputs, marts, as_of=mem.DEFAULT_AS_O
         ("appointments", "appointment_kpis"): appts.appointment_kpis(t("appointments")),
         ("appointments", "appointments_monthly_mean"): appts.appointments_monthly_mean(t("appointments")),
         ("appointments", "top_services"): appts.top_services(t("appointments")),
-        ("web", "web_kpis"): web.web_kpis(events),
-        ("web", "web_daily"): web.web_daily(events),
+    }
+
+
+def web_figures(events: DataFrame) -> dict[tuple[str, str], DataFrame]:
+    """The figures that come from the web event log, by (tab, figure)."""
+    work = new_work_dir(events.sparkSession, "dashboard-sessions")
+    store_tables({
+        f"{work}/month": web.sessionize(web.range_events(events)),
+        f"{work}/pilot": pilot.period_sessions(pilot.tag_periods(events)),
+    })
+    month, periods = (read_stored(events.sparkSession, f"{work}/{name}") for name in ("month", "pilot"))
+    return {
+        ("web", "web_kpis"): web.web_kpis(events, sessions=month),
+        ("web", "web_daily"): web.web_daily(events, sessions=month),
         ("web", "web_top_pages"): web.web_top_pages(events),
-        ("web", "web_top_sources"): web.web_top_sources(events),
+        ("web", "web_top_sources"): web.web_top_sources(events, sessions=month),
         ("web", "web_devices"): web.web_devices(events),
         ("web", "web_search_terms"): web.web_search_terms(events),
         ("funnel", "funnel_conversion"): web.funnel_conversion(events),
-        ("pilot", "pilot_kpis"): pilot.pilot_kpis(events),
+        ("pilot", "pilot_kpis"): pilot.pilot_kpis(events, sessions=periods),
         ("pilot", "pilot_funnels"): pilot.pilot_funnels(events),
-        ("pilot", "pilot_devices"): pilot.pilot_devices(events),
-        ("pilot", "pilot_daily"): pilot.pilot_daily(events),
-        ("pilot", "pilot_lift"): pilot.pilot_lift(events),
-        ("pilot", "pilot_conclusion"): pilot.pilot_conclusion(events),
+        ("pilot", "pilot_devices"): pilot.pilot_devices(events, sessions=periods),
+        ("pilot", "pilot_daily"): pilot.pilot_daily(events, sessions=periods),
+        ("pilot", "pilot_lift"): pilot.pilot_lift(events, sessions=periods),
+        ("pilot", "pilot_conclusion"): pilot.pilot_conclusion(events, sessions=periods),
     }
 
 
@@ -124,15 +142,61 @@ def dashboard_load(
     if marts_dir is None:
         marts_dir = new_work_dir(spark, "dashboard")
         refresh(spark, inputs, marts_dir, as_of).collect()
-    figures = dashboard_figures(spark, inputs, warehouse_loader(spark, marts_dir), as_of)
+    marts = warehouse_loader(spark, marts_dir)
+    figures = shop_figures(inputs, marts, as_of) | web_figures(inputs("web_events"))
+    figures["deals", "revenue_by_segment"] = marts("revenue_by_segment")
     figures_dir = figures_dir or new_work_dir(spark, "figures")
+    store_tables({f"{figures_dir}/{tab}/{name}": df for (tab, name), df in figures.items()})
     out = None
-    for (tab, name), df in figures.items():
-        path = f"{figures_dir}/{tab}/{name}"
-        replace_table(df, path)
-        df = spark.read.parquet(path)
+    for tab, name in figures:
+        df = spark.read.parquet(f"{figures_dir}/{tab}/{name}")
         counted = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(tab).alias("tab"), F.lit(name).alias("figure"), "rows"
         )
         out = counted if out is None else out.unionByName(counted)
     return out
+
+
+def store_shop_figures(spark: SparkSession, warehouse: str, figures_dir: str, as_of=mem.DEFAULT_AS_OF) -> None:
+    """Compute all figures that exports can change from a warehouse's tables and store them by name."""
+    stored = warehouse_loader(spark, warehouse)
+
+    def inputs(name: str) -> DataFrame:
+        # An export row without a customer number is no member.
+        return stored(name).where(F.col("customer_id").isNotNull()) if name == "members" else stored(name)
+
+    store_tables({f"{figures_dir}/customer_360": mem.customer_360(inputs("members"), inputs("deal_uses"))})
+    builders = mart_builders(inputs, lambda name: read_stored(spark, f"{figures_dir}/{name}"), as_of)
+    figures = {name: df for (_, name), df in shop_figures(inputs, lambda name: builders[name](), as_of).items()}
+    figures |= {name: builders[name]() for name in ("customer_behaviour", "newsletter_kpis")}
+    store_tables({f"{figures_dir}/{name}": df for name, df in figures.items()})
+
+
+def headlines(spark: SparkSession, figures_dir: str, column: str) -> DataFrame:
+    """figure, measure and value (named ``column``) of every stored headline figure."""
+    found = None
+    for name in HEADLINES:
+        figure = read_stored(spark, f"{figures_dir}/{name}")
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias(column)) for c in figure.columns]
+        rows = figure.select(F.lit(name).alias("figure"), F.inline(F.array(*values)))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def dashboard_changes(
+    spark: SparkSession, data_dir: str, as_of=mem.DEFAULT_AS_OF, warehouse: str | None = None, figures_dir: str | None = None
+) -> DataFrame:
+    """Append new exports and report every headline measure before and after.
+
+    All figures are stored under ``<figures_dir>/before`` and ``<figures_dir>/after``.  Without a
+    warehouse, a fresh one is made from the data folder's input tables.
+    """
+    if warehouse is None:
+        warehouse = new_work_dir(spark, "changes-inputs")
+        stage_inputs(spark, data_dir, warehouse)
+    figures_dir = figures_dir or new_work_dir(spark, "changes")
+    store_shop_figures(spark, warehouse, f"{figures_dir}/before", as_of)
+    append_files(spark, read_table(spark, data_dir, "export_lines"), warehouse)
+    store_shop_figures(spark, warehouse, f"{figures_dir}/after", as_of)
+    before = headlines(spark, f"{figures_dir}/before", "before")
+    return before.join(headlines(spark, f"{figures_dir}/after", "after"), ["figure", "measure"])

@@ -8,6 +8,7 @@ code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,3 +100,14 @@ def append_rows(df: DataFrame, path: str) -> None:
                 f"columns differ from the table at {path}: {df.schema.simpleString()} vs {stored.simpleString()}"
             )
     df.write.mode("append").parquet(path)
+
+
+def store_tables(tables: dict[str, DataFrame], at_once: int = 8) -> None:
+    """Replace several tables, by path, a few at a time; the first failure is raised at the end.
+
+    Small tables take Spark little work but many steps one after the other, so writing
+    them side by side keeps the executors busy.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        for write in [pool.submit(replace_table, df, path) for path, df in tables.items()]:
+            write.result()
