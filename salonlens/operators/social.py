@@ -57,16 +57,16 @@ def social_by_platform(posts: DataFrame) -> DataFrame:
     )
 
 
-def post_performance(posts: DataFrame) -> DataFrame:
-    """Every post with its engagement and rate, best rate first."""
-    return (
+def post_performance(posts: DataFrame, ordered: bool = True) -> DataFrame:
+    """Every post with its engagement and rate, best rate first unless order does not matter."""
+    rated = (
         posts.select(
             "date", "platform", "post_type", "title", "views", "likes", "comments", "shares", "saves",
             engagement().alias("engagement"),
         )
         .withColumn("engagement_rate", _rate("engagement", "views"))
-        .orderBy(F.desc_nulls_last("engagement_rate"))
     )
+    return rated.orderBy(F.desc_nulls_last("engagement_rate")) if ordered else rated
 
 
 def post_type_performance(posts: DataFrame) -> DataFrame:
@@ -91,11 +91,10 @@ def post_type_performance(posts: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("engagement_rate"), F.asc("post_type"))
 
 
-def top_posts(posts: DataFrame) -> DataFrame:
-    """All posts with engagement ordered by views (no limit)."""
-    return posts.select(
-        "date", "platform", "post_type", "title", "views", engagement().alias("engagement")
-    ).orderBy(F.desc_nulls_last("views"))
+def top_posts(posts: DataFrame, ordered: bool = True) -> DataFrame:
+    """All posts with engagement, ordered by views unless order does not matter (no limit)."""
+    found = posts.select("date", "platform", "post_type", "title", "views", engagement().alias("engagement"))
+    return found.orderBy(F.desc_nulls_last("views")) if ordered else found
 
 
 def post_lookup(posts: DataFrame, n: int = 1) -> DataFrame:

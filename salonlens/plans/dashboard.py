@@ -85,9 +85,9 @@ def shop_figures(t: Loader, marts: Loader, as_of=mem.DEFAULT_AS_OF) -> dict[tupl
         ("social", "social_kpis"): marts("social_kpis"),
         ("social", "social_monthly"): marts("social_monthly"),
         ("social", "social_by_platform"): marts("social_by_platform"),
-        ("social", "post_performance"): marts("post_performance"),
+        ("social", "post_performance"): marts("post_performance").orderBy(F.desc_nulls_last("engagement_rate")),
         ("social", "post_type_performance"): marts("post_type_performance"),
-        ("social", "top_posts"): marts("top_posts"),
+        ("social", "top_posts"): marts("top_posts").orderBy(F.desc_nulls_last("views")),
         ("social", "post_lookup"): social.post_lookup(t("posts")),
         ("followers", "follower_series"): marts("follower_series"),
         ("followers", "follower_growth"): marts("follower_growth"),

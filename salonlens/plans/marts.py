@@ -4,7 +4,8 @@ A mart is a report stored as a Parquet table under a marts folder.  The
 refresh recomputes every mart from the current input tables in a fixed
 order (``customer_360`` first among those that read it, which then read the
 stored copy) and stops at the first failure; the health check reads each
-mart back and collects failures instead of stopping.
+mart back and collects failures instead of stopping.  Marts with a row per post are stored
+unsorted; whoever shows them sorts what is shown.
 """
 
 from __future__ import annotations
@@ -58,9 +59,9 @@ def mart_builders(inputs: Loader, stored: Loader, as_of) -> dict[str, Callable[[
         "social_kpis": lambda: social.social_kpis(inputs("posts")),
         "social_monthly": lambda: social.social_monthly(inputs("posts")),
         "social_by_platform": lambda: social.social_by_platform(inputs("posts")),
-        "post_performance": lambda: social.post_performance(inputs("posts")),
+        "post_performance": lambda: social.post_performance(inputs("posts"), ordered=False),
         "post_type_performance": lambda: social.post_type_performance(inputs("posts")),
-        "top_posts": lambda: social.top_posts(inputs("posts")),
+        "top_posts": lambda: social.top_posts(inputs("posts"), ordered=False),
         "follower_series": lambda: social.follower_series(inputs("followers")),
         "follower_growth": lambda: social.follower_growth(inputs("followers")),
         "revenue_total": lambda: rev.revenue_total(inputs("deal_uses")),

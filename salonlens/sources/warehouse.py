@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +21,15 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _move(fs, source, target) -> bool:
+    """Rename a folder; also true when a reader that met the same half-done swap has moved it already."""
+    try:
+        moved = fs.rename(source, target)
+    except Py4JJavaError:
+        moved = False
+    return moved or (not fs.exists(source) and fs.exists(target))
+
+
 def finish_swap(spark: SparkSession, path: str) -> None:
     """Complete a swap that stopped between its two renames.
 
@@ -32,7 +42,7 @@ def finish_swap(spark: SparkSession, path: str) -> None:
     for old in fs.globStatus(hadoop_fs(spark, f"{path}.replaced-*")[1]) or []:
         run = old.getPath().getName().rsplit(".replaced-", 1)[1]
         staged = hadoop_fs(spark, f"{path}.staged-{run}")[1]
-        if fs.exists(staged) and not fs.rename(staged, target):
+        if fs.exists(staged) and not _move(fs, staged, target):
             raise RuntimeError(f"could not move the new table into place: {path}")
 
 
@@ -50,7 +60,7 @@ def swap_in(spark: SparkSession, path: str, run: str) -> str:
         kept = f"{path}.replaced-{run}"
         if not fs.rename(target, hadoop_fs(spark, kept)[1]):
             raise RuntimeError(f"could not move the old table aside: {path}")
-    if not fs.rename(staged, target):
+    if not _move(fs, staged, target):
         raise RuntimeError(f"could not move the new table into place: {path}")
     return kept
 

@@ -56,3 +56,19 @@ def test_merging_customers(spark, tmp_path, monkeypatch, number):
     customers.merge_batch(spark, store, 2, batch(3), uses)
     assert sorted(r.customer_id for r in customers.customer_360_table(spark, store).collect()) == [1, 2, 3]
     assert sorted(customers.merged_batches(spark, f"{store}/state")) == [1, 2]
+
+
+def test_a_reader_in_the_middle_of_a_swap_does_not_stop_the_writer(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    warehouse.replace_table(spark.range(4), path)
+    move, seen = warehouse._move, []
+
+    def read_first(fs, source, target):
+        if not seen:
+            seen.append(None)
+            seen.append(warehouse.read_stored(spark, path).count())
+        return move(fs, source, target)
+
+    monkeypatch.setattr(warehouse, "_move", read_first)
+    warehouse.replace_table(spark.range(7), path)
+    assert seen[1] == warehouse.read_stored(spark, path).count() == 7
