@@ -101,6 +101,8 @@ _FOUND = re.compile(
     r"|(?P<phone>(?<![\w.])(?:(?:\+|\(|(?<!/)(?=0[0-9]{1,5} ?/))[0-9](?:[ ()./-]{0,3}[0-9]){7,14}"
     r"|(?=[0-9]{2,5}[ ./-])[0-9](?:[ ().-]{0,3}[0-9]){7,14})(?!\w))"
     r"|(?P<plain>(?<![\w.+/-])[0-9]{7,12}(?![\w/-]|\.[0-9]))"
+    r"|(?P<short>(?<![\w.+/-])[0-9]{3}[ .-][0-9]{4}(?![\w/-]|\.[0-9]))"
+    r"|(?P<address6>(?<![\w:])(?:(?:[0-9a-fA-F]{1,4}:){7}|(?:[0-9a-fA-F]{1,4}:){1,6}(?=:[0-9a-fA-F])(?::[0-9a-fA-F]{1,4}){0,5}:)[0-9a-fA-F]{1,4}(?![\w:]))"
     r"|(?<!\w)(?:" + "|".join(TITLES) + r")\.? (?P<family>" + _FAMILY + ")"
     r"|(?<!\w)(?i:" + BEFORE_NAMES + r")[ \r\n]{1,2}(?P<first>" + _FAMILY + ")(?: " + _PARTICLES + "(?P<last>" + _FAMILY + "))?"
     r"|(?<!\w)(?P<given>" + _FAMILY + ")(?= " + _PARTICLES + "(?P<after>" + _FAMILY + "))"
@@ -108,12 +110,15 @@ _FOUND = re.compile(
 _CALL = re.compile(r"(?<!\w)(?i:" + BEFORE_PHONES + r")\W{1,3}(?:(?:me|us|him|her|at|on|is|number|no|nr)\W{1,3}){0,3}$")
 #: True for every text that can hold something; also for some that do not.
 SCREEN = (
-    r"@|[0-9](?:[ ()./-]{0,3}[0-9]){3}|[A-Za-z0-9_-]{20}|(?i:" + BEFORE_NAMES + r")[ \r\n]|(?:" + "|".join([*_GIVEN, *TITLES]) + r")\.? \S"
+    r"@|[0-9a-fA-F]::?[0-9a-fA-F]{1,4}|[0-9](?:[ ()./-]{0,3}[0-9]){3}|[A-Za-z0-9_-]{20}|(?i:" + BEFORE_NAMES + r")[ \r\n]|(?:" + "|".join([*_GIVEN, *TITLES]) + r")\.? \S"
 )
 
 #: Up to so many mentions, the stand-ins are sent to every task instead of shuffling the texts.
 BROADCAST_MENTIONS = 1_000_000
 
+#: After so many attempts, stand-ins for numbers get more digits.
+LONGER_AFTER = 5
+
 Mention = tuple[int, int, str, str]
 
 
@@ -137,12 +142,15 @@ def mentions(text: str) -> list[Mention]:
         elif kind == "plain":
             if re.match("0[1-9][0-9]{7}", m[0]) or _CALL.search(text[max(0, m.start() - 40) : m.start()]):
                 found.append((m.start(), m.end(), "phone", m[0]))
+        elif kind == "short":
+            if _CALL.search(text[max(0, m.start() - 40) : m.start()]):
+                found.append((m.start(), m.end(), "phone", re.sub(r"\D", "", m[0])))
         elif kind in ("number", "phone"):
             found.append((m.start(), m.end(), kind, re.sub(r"[^\d+]", "", m[0])))
         elif kind == "date":
             continue
         else:
-            found.append((m.start(), m.end(), kind, m[0].lower() if kind == "email" else m[0]))
+            found.append((m.start(), m.end(), kind, m[0].lower() if kind in ("email", "address6") else m[0]))
     if names:
         part = re.compile(r"(?<![\w@.-])(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")(?![\w@-])")
         taken = [(s, e) for s, e, _, _ in found]
@@ -160,12 +168,18 @@ def _luhn(digits: str) -> int:
 
 
 def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The value offered in place of another; further attempts give other ones."""
+    """The value offered in place of another; further attempts give other ones.
+
+    Later attempts are longer, so there is always room for one more value.
+    """
     seed = hashlib.blake2b(f"{kind}\0{attempt}\0{value}".encode("utf-8", "surrogatepass"), key=key, digest_size=16).digest()
     draw = np.random.default_rng(int.from_bytes(seed))
     if kind == "given":
         names = sorted(_GIVEN[value], key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
         return names[(names.index(value) + 1) % len(names)]
+    if kind == "address6" or (kind == "address" and attempt > LONGER_AFTER):
+        # Addresses kept for use in documents.
+        return "2001:db8:" + ":".join(f"{n:x}" for n in draw.integers(1, 1 << 16, 6))
     if kind == "address":
         # Class E: addresses that are never given out.
         return f"{draw.integers(240, 255)}." + ".".join(str(n) for n in draw.integers(0, 256, 3))
@@ -187,9 +201,9 @@ def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
 
     if kind == "email":
         local, _, domain = value.partition("@")
-        return "".join(map(other, local)) + "@" + "".join(map(other, domain.partition(".")[0])) + ".example"
+        return "".join(map(other, local + "a" * attempt)) + "@" + "".join(map(other, domain.partition(".")[0])) + ".example"
     kept = 2 if value.startswith("+") else 0
-    new = value[:kept] + "".join(map(other, value[kept:]))
+    new = value[:kept] + "".join(map(other, value[kept:] + "0" * max(0, attempt - LONGER_AFTER)))
     if kind == "number" and len(new) > 12 and _luhn(value) == 0:
         last = next(d for d in "0123456789" if _luhn(new[:-1] + d) == 0)
         new = new[:-1] + last
@@ -200,7 +214,7 @@ def rendered(mention: str, kind: str, new: str) -> str:
     """A stand-in in the layout or case of the mention it replaces."""
     if kind in ("number", "phone"):
         digits = iter(c for c in new if c.isdigit())
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "family":
         return new.upper() if mention.isupper() else new.capitalize()
     return new

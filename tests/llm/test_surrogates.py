@@ -47,6 +47,8 @@ def test_texts(make_docs):
     ("Tel. 01.12.34.56.78", ["01.12.34.56.78"]),
     ("On 2024-05-01 030 1234567 rang", ["030 1234567"]),
     ("Sophie Dubois left. Dubois came back.", ["Sophie", "Dubois", "Dubois"]),
+    ("Tel: 555-1234, room 555-9876", ["555-1234"]),
+    ("From 2001:db9:0:1:2:3:4:5 and fe80::1a2b:3 at 12:30:45", ["2001:db9:0:1:2:3:4:5", "fe80::1a2b:3"]),
     ("Ludwig van Vanderholt", ["Ludwig", "Vanderholt"]),
     ("My name is Xanthe Okafor.", ["Xanthe", "Okafor"]),
     ("Best regards,\nTuva Lindqvist", ["Tuva", "Lindqvist"]),
@@ -66,6 +68,15 @@ def test_colliding_offers_are_drawn_again(spark, monkeypatch):
     assert len(rows) == len({r.new for r in rows}) == len({r.value for r in rows}) == 12
 
 
+@pytest.mark.parametrize("kind, values", [
+    ("email", [f"{a}@{b}.{end}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz" for end in ("com", "org", "net")]),
+    ("phone", [f"{n:02}" for n in range(90)]),
+])
+def test_there_are_stand_ins_for_more_values_than_their_form_allows(spark, kind, values):
+    rows = sg.stand_ins(spark.createDataFrame([(kind, v) for v in values], "kind string, value string"), KEY).collect()
+    assert {r.value for r in rows} == set(values) and len({r.new for r in rows} - set(values)) == len(values)
+
+
 def _offers(batches, attempt):
     for b in batches:
         new = pa.array([str(int(v) % 3 if attempt < 2 else 100 * attempt + int(v) // 2) for v in b.column("value").to_pylist()])
