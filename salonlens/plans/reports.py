@@ -7,6 +7,7 @@ not use) and returns the report as a lazy DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from salonlens.operators import appointments as appts
+from salonlens.operators import churn
 from salonlens.operators import coupons as cp
 from salonlens.operators import loyalty
 from salonlens.operators import members as mem
@@ -246,3 +247,8 @@ def cohort_retention(spark, data_dir) -> DataFrame:
 
 def deal_affinity(spark, data_dir) -> DataFrame:
     return loyalty.deal_affinity(_t(spark, data_dir, "deal_uses"))
+
+
+def member_churn_risk(spark, data_dir, as_of=AS_OF) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("members", "deal_uses", "appointments")]
+    return churn.member_churn_risk(*tables, as_of=as_of)
