@@ -4,7 +4,7 @@ A coupons row is one coupon code on one day, with the text date of the export.
 Totals skip NULLs; percentages are of the number sent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salonlens.functions import money_sum, month_of, parse_dmy, pct, ratio, round_half_up
@@ -21,17 +21,19 @@ def _totals():
     ]
 
 
+def _figures(prefix: str = "") -> list:
+    """The reported totals, from summed columns whose names may have a prefix."""
+    counts = [prefix + name for name in ("sent", "redeemed", "expired", "outstanding")]
+    return [
+        *counts,
+        round_half_up(pct(prefix + "redeemed", prefix + "sent"), 1).alias(prefix + "redemption_pct"),
+        F.round(prefix + "_discount", 2).cast("double").alias(prefix + "discount"),
+        F.round(prefix + "_revenue", 2).cast("double").alias(prefix + "revenue"),
+    ]
+
+
 def _finish_totals(df: DataFrame, *keys: str) -> DataFrame:
-    return df.select(
-        *keys,
-        "sent",
-        "redeemed",
-        "expired",
-        "outstanding",
-        round_half_up(pct("redeemed", "sent"), 1).alias("redemption_pct"),
-        F.round("_discount", 2).cast("double").alias("discount"),
-        F.round("_revenue", 2).cast("double").alias("revenue"),
-    )
+    return df.select(*keys, *_figures())
 
 
 def coupon_kpis(coupons: DataFrame) -> DataFrame:
@@ -57,6 +59,19 @@ def coupon_performance(coupons: DataFrame) -> DataFrame:
     )
 
 
+def coupon_code_normalised(coupons: DataFrame) -> DataFrame:
+    """Totals per code as typed, beside those of all codes that differ only in outer blanks or case.
+
+    Rows are summed per exact code first, so only the spellings of one code meet.
+    """
+    spelt = coupons.groupBy("coupon_code").agg(*_totals())
+    spelt = spelt.withColumn("normal_code", F.upper(F.btrim("coupon_code", F.lit(" \t\r\n"))))
+    alike = Window.partitionBy("normal_code")
+    sums = {f"normal_{name}": F.sum(name).over(alike) for name in ("sent", "redeemed", "expired", "outstanding", "_discount", "_revenue")}
+    spelt = spelt.withColumns({"spellings": F.count(F.lit(1)).over(alike), **sums})
+    return spelt.select("coupon_code", "normal_code", "spellings", *_figures(), *_figures("normal_"))
+
+
 def coupon_codes(coupons: DataFrame) -> DataFrame:
     """Distinct non-NULL coupon codes in binary text order."""
     return (
@@ -161,3 +176,17 @@ FROM (
   FROM coupons WHERE coupon_code IS NOT NULL GROUP BY coupon_code
 )
 """
+
+COUPON_CODE_NORMALISED_SQL = """
+WITH c AS (SELECT *, upper(replace(trim(coupon_code, E' \\t\\r\\n'), 'ß', 'SS')) AS normal_code FROM coupons),
+f AS (SELECT coupon_code, normal_code, grouping(coupon_code) AS whole, count(DISTINCT coupon_code) AS spellings,
+             CAST(sum(sent) AS BIGINT) AS sent, CAST(sum(redeemed) AS BIGINT) AS redeemed,
+             CAST(sum(expired) AS BIGINT) AS expired, CAST(sum(outstanding) AS BIGINT) AS outstanding,
+             CAST(round(CAST(100.0 * sum(redeemed) / nullif(sum(sent), 0) AS DECIMAL(38,9)), 1) AS DOUBLE) AS redemption_pct,
+             CAST(round(sum(discount), 2) AS DOUBLE) AS discount, CAST(round(sum(revenue), 2) AS DOUBLE) AS revenue
+      FROM c GROUP BY GROUPING SETS ((coupon_code, normal_code), (normal_code)))
+SELECT a.coupon_code, a.normal_code, greatest(b.spellings, 1) AS spellings,
+       a.sent, a.redeemed, a.expired, a.outstanding, a.redemption_pct, a.discount, a.revenue,
+       b.sent, b.redeemed, b.expired, b.outstanding, b.redemption_pct, b.discount, b.revenue
+FROM f a JOIN f b ON a.normal_code IS NOT DISTINCT FROM b.normal_code WHERE a.whole = 0 AND b.whole = 1
+"""

@@ -1,14 +1,19 @@
-"""How members keep using their deals: cohorts by signup month, and deals used together."""
+"""How members keep using their deals: cohorts, monthly gains and losses, scores, and deals used together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salonlens.functions import month_of, pct, round_half_up
+from salonlens.operators.members import customer_360_exact
 
 # Codes of one customer that are paired with all its codes in one task.
 PAIRED_AT_ONCE = 64
+# Days after a purchase in which a member counts as an active buyer.
+ACTIVE_DAYS = 90
+# Distinct values that one task ranks.
+RANKED_AT_ONCE = 1 << 16
 
 
 def cohort_retention(members: DataFrame, deal_uses: DataFrame) -> DataFrame:
@@ -32,6 +37,81 @@ def cohort_retention(members: DataFrame, deal_uses: DataFrame) -> DataFrame:
     )
 
 
+def member_movements(members: DataFrame, deal_uses: DataFrame, first: str = "2023-01", last: str = "2026-06") -> DataFrame:
+    """Per month from ``first`` to ``last``: buyers active at its end, kept, lost, won back and new.
+
+    A purchase makes a member active at the few month ends that follow within ``ACTIVE_DAYS``,
+    so each member is at most one row a month however often it buys.
+    """
+    start, end = (F.to_date(F.lit(f"{month}-01")) for month in (first, last))
+    month = F.expr("INTERVAL 1 MONTH")
+    bought = deal_uses.where(F.col("date").isNotNull()).select("customer_id", "date")
+    bought = bought.join(members.select("customer_id").distinct(), "customer_id", "left_semi")
+    first_buys = bought.groupBy("customer_id").agg(F.min("date").alias("first_purchase"))
+
+    near = bought.where(F.col("date").between(F.date_sub(F.add_months(start, -1), ACTIVE_DAYS), F.last_day(end)))
+    until = F.date_add("date", ACTIVE_DAYS)
+    active = near.select("customer_id", until.alias("until"), F.explode(F.sequence(month_of("date"), month_of(until), month)).alias("month"))
+    active = active.where(F.last_day("month") <= F.col("until")).select("customer_id", "month").distinct()
+    # Being active at a month's end counts for that month and as the start of the next.
+    marks = F.array(
+        F.struct("month", F.lit(True).alias("at_end")), F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("at_end"))
+    )
+    states = active.select("customer_id", F.inline(marks)).groupBy("customer_id", "month").agg(
+        F.bool_or("at_end").alias("at_end"), F.bool_or(~F.col("at_end")).alias("at_start")
+    )
+    new = F.col("first_purchase") >= F.col("month")
+    gained = F.col("at_end") & ~F.col("at_start")
+    counts = states.join(first_buys, "customer_id").groupBy("month").agg(
+        F.count_if("at_end").alias("active"),
+        F.count_if(F.col("at_end") & F.col("at_start")).alias("kept"),
+        F.count_if(~F.col("at_end")).alias("lost"),
+        F.count_if(gained & ~new).alias("won_back"),
+        F.count_if(gained & new).alias("first_time"),
+    )
+    months = members.sparkSession.range(1).select(F.explode(F.sequence(start, end, month)).alias("month"))
+    return months.join(counts, "month", "left").na.fill(0).orderBy("month")
+
+
+def member_rfm_scores(members: DataFrame, deal_uses: DataFrame) -> DataFrame:
+    """Members with deal uses, scored 1 to 5 by last purchase, number of uses and revenue.
+
+    A score is 1 and a fifth of the share of members with a lower value, in whole steps.  The four
+    values at which it rises come from counts of distinct values, ranked in ranges of
+    ``RANKED_AT_ONCE``, so members are neither sorted nor joined.
+    """
+    buyers = customer_360_exact(members, deal_uses).where("deal_uses > 0")
+    # Whole numbers in the order of the values; no date comes before every date.
+    values = {
+        "recency": F.coalesce(F.unix_date("last_purchase").cast("bigint"), F.lit(-(2**40))),
+        "frequency": F.col("deal_uses"),
+        "revenue": (F.col("total_revenue") * 100).cast("bigint"),
+    }
+    each = buyers.select(F.inline(F.array(*(F.struct(F.lit(k).alias("measure"), v.alias("value")) for k, v in values.items()))))
+    counts = each.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("range", F.floor(F.col("value") / RANKED_AT_ONCE))
+    ranges = counts.groupBy("measure", "range").agg(F.sum("n").alias("held"))
+    of_measure = Window.partitionBy("measure")
+    ranges = ranges.select(
+        "measure", "range", F.sum("held").over(of_measure).alias("total"),
+        (F.sum("held").over(of_measure.orderBy("range")) - F.col("held")).alias("below"),
+    )
+    within = Window.partitionBy("measure", "range").orderBy("value")
+    reached = counts.join(ranges, ["measure", "range"]).withColumn("reached", F.col("below") + F.sum("n").over(within))
+    steps = [F.min(F.when(5 * F.col("reached") >= k * F.col("total"), F.col("value"))) for k in range(1, 5)]
+    steps = reached.groupBy("measure").agg(F.array(*steps).alias("steps"))
+    steps = steps.agg(F.map_from_entries(F.collect_list(F.struct("measure", "steps")))).scalar()
+    scored = buyers.withColumn("steps", steps)
+
+    def score(measure: str):
+        passed = F.filter(F.col("steps")[measure], lambda step: step < values[measure])
+        return (1 + F.size(passed)).cast("bigint").alias(f"{measure}_score")
+
+    return scored.select(
+        "customer_id", "last_purchase", "deal_uses", F.col("total_revenue").cast("double").alias("total_revenue"), *map(score, values)
+    )
+
+
 def deal_affinity(deal_uses: DataFrame) -> DataFrame:
     """Pairs of deals used by the same customers, with their lift.
 
@@ -80,3 +160,28 @@ SELECT code_a, code_b, a.customers AS customers_a, b.customers AS customers_b, c
        customers_both * (SELECT count(DISTINCT customer_id) FROM used)::DOUBLE / (a.customers * b.customers) AS lift
 FROM both_used JOIN each a ON a.code = code_a JOIN each b ON b.code = code_b
 """
+
+MEMBER_MOVEMENTS_SQL = """
+WITH months AS (SELECT CAST(m AS DATE) AS month, last_day(m) AS e, CAST(m AS DATE) - 1 AS s
+                FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) AS t(m)),
+bought AS (SELECT DISTINCT customer_id, date FROM deal_uses
+           WHERE date IS NOT NULL AND customer_id IN (SELECT customer_id FROM members)),
+states AS (SELECT month, customer_id, bool_or(date BETWEEN e - 90 AND e) AS at_end,
+                  bool_or(date BETWEEN s - 90 AND s) AS at_start, bool_or(date <= s) AS earlier
+           FROM months JOIN bought ON date <= e GROUP BY ALL)
+SELECT month, count(*) FILTER (at_end) AS active, count(*) FILTER (at_end AND at_start) AS kept,
+       count(*) FILTER (at_start AND NOT at_end) AS lost,
+       count(*) FILTER (at_end AND NOT at_start AND earlier) AS won_back,
+       count(*) FILTER (at_end AND NOT earlier) AS first_time
+FROM months LEFT JOIN states USING (month) GROUP BY month ORDER BY month
+"""
+
+MEMBER_RFM_SCORES_SQL = """
+WITH buyers AS (SELECT customer_id, max(date) AS last_purchase, count(*) AS deal_uses, coalesce(sum(revenue), 0) AS revenue
+                FROM deal_uses WHERE customer_id IN (SELECT customer_id FROM members) GROUP BY customer_id)
+SELECT customer_id, last_purchase, deal_uses, CAST(revenue AS DOUBLE) AS total_revenue,
+       1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY deal_uses) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS revenue_score
+FROM buyers
+"""

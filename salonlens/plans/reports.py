@@ -37,6 +37,10 @@ def coupon_performance(spark, data_dir) -> DataFrame:
     return cp.coupon_performance(_t(spark, data_dir, "coupons"))
 
 
+def coupon_code_normalised(spark, data_dir) -> DataFrame:
+    return cp.coupon_code_normalised(_t(spark, data_dir, "coupons"))
+
+
 def coupon_codes(spark, data_dir) -> DataFrame:
     return cp.coupon_codes(_t(spark, data_dir, "coupons"))
 
@@ -245,6 +249,14 @@ def cohort_retention(spark, data_dir) -> DataFrame:
     return loyalty.cohort_retention(_t(spark, data_dir, "members"), _t(spark, data_dir, "deal_uses"))
 
 
+def member_movements(spark, data_dir, first: str = "2023-01", last: str = "2026-06") -> DataFrame:
+    return loyalty.member_movements(_t(spark, data_dir, "members"), _t(spark, data_dir, "deal_uses"), first, last)
+
+
+def member_rfm_scores(spark, data_dir) -> DataFrame:
+    return loyalty.member_rfm_scores(_t(spark, data_dir, "members"), _t(spark, data_dir, "deal_uses"))
+
+
 def deal_affinity(spark, data_dir) -> DataFrame:
     return loyalty.deal_affinity(_t(spark, data_dir, "deal_uses"))
 

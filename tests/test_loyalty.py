@@ -31,6 +31,27 @@ def test_a_customer_with_many_deals_is_paired_in_parts(spark, monkeypatch):
     assert tuple(pairs["PP001", "pp001"])[2:] == (2, 1, 1, 1.0)
 
 
+def test_equal_values_score_alike(spark, monkeypatch):
+    members = spark.createDataFrame([(i, "A", None, None) for i in range(1, 7)] * 2, INPUT_SCHEMAS["members"])
+    uses = [(i, None, "PP1", "deal", None, None, None) for i, n in enumerate((1, 1, 1, 2, 9), 1) for _ in range(n)]
+    uses = spark.createDataFrame(uses, INPUT_SCHEMAS["deal_uses"])
+    for at_once in (1, 2, 1 << 16):
+        monkeypatch.setattr(loyalty, "RANKED_AT_ONCE", at_once)
+        rows = sorted(loyalty.member_rfm_scores(members, uses).collect())
+        assert [r.frequency_score for r in rows] == [1, 1, 1, 4, 5]
+        assert {(r.recency_score, r.revenue_score) for r in rows} == {(1, 1)}
+
+
+def test_members_lost_and_won_back(spark):
+    day = dt.date
+    members = spark.createDataFrame([(1, "A", None, None), (2, "A", None, None)] * 2, INPUT_SCHEMAS["members"])
+    dates = [(1, day(2024, 1, 31)), (1, day(2024, 1, 31)), (1, day(2024, 6, 1)), (2, day(2024, 5, 2)), (3, day(2024, 2, 1))]
+    uses = spark.createDataFrame([(c, d, "PP1", "deal", None, None, None) for c, d in dates], INPUT_SCHEMAS["deal_uses"])
+    rows = [tuple(r)[1:] for r in loyalty.member_movements(members, uses, "2024-01", "2024-07").collect()]
+    # 30 April is the 90th day after 31 January, 31 July the 90th after 2 May.
+    assert rows == [(1, 0, 0, 0, 1), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0), (1, 0, 1, 0, 1), (2, 1, 0, 1, 0), (2, 2, 0, 0, 0)]
+
+
 def test_compacting_twice_changes_nothing(spark, tmp_path):
     at = dt.datetime(2025, 1, 1)
     log = [(i, 1, False, 7, at, at, i, 1, None, "mobile", True) for i in (1, 2, 3, 3, 4)]

@@ -69,6 +69,9 @@ CASES = {
     "appointment_total": (reports.appointment_total, appts.APPOINTMENT_TOTAL_SQL),
     "latest_month_snapshot": (reports.latest_month_snapshot, score.LATEST_MONTH_SNAPSHOT_SQL),
     "cohort_retention": (reports.cohort_retention, loyalty.COHORT_RETENTION_SQL),
+    "coupon_code_normalised": (reports.coupon_code_normalised, cp.COUPON_CODE_NORMALISED_SQL),
+    "member_movements": (reports.member_movements, loyalty.MEMBER_MOVEMENTS_SQL),
+    "member_rfm_scores": (reports.member_rfm_scores, loyalty.MEMBER_RFM_SCORES_SQL),
     "deal_affinity": (reports.deal_affinity, loyalty.DEAL_AFFINITY_SQL),
 }
 
@@ -76,7 +79,7 @@ CASES = {
 ORDERED = {
     "coupon_codes", "member_growth", "members_by_city", "member_growth_mom", "member_growth_cumulative",
     "revenue_monthly", "top_cities", "social_by_platform", "post_type_performance", "appointments_by_service",
-    "appointments_monthly", "top_services", "coupon_monthly", "social_monthly",
+    "appointments_monthly", "top_services", "coupon_monthly", "social_monthly", "member_movements",
 }
 
 
