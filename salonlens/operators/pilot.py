@@ -173,6 +173,40 @@ def pilot_conclusion(events: DataFrame, before=BEFORE, after=AFTER, sessions: Da
     )
 
 
+def pilot_significance(events: DataFrame, before=BEFORE, after=AFTER) -> DataFrame:
+    """Whether visits led to cart, checkout and purchase more or less often, or chance explains it.
+
+    Chance is judged by user, since one user's visits resemble each other: the standard error adds
+    up what each user contributes to the change.  Users are summed up before they are compared, so
+    a client with a large share of all visits is one row.  Figures that need a visit in a period
+    without any are NULL.
+    """
+    sessions = sessionize(tag_periods(events, before, after), keys=("period",), holds=tuple(LIFT_EVENTS))
+    visits = F.when(F.col("device") == "mobile", F.array(F.lit("all"), F.lit("mobile"))).otherwise(F.array(F.lit("all")))
+    periods = {"1": F.col("period") == "before", "2": F.col("period") == "after"}
+    users = sessions.withColumn("visits", F.explode(visits)).groupBy("user_id", "visits").agg(
+        *[F.count_if(inside).alias(f"n{p}") for p, inside in periods.items()],
+        *[F.count_if(inside & F.col(e)).alias(f"{e}{p}") for p, inside in periods.items() for e in LIFT_EVENTS],
+    )
+    each = F.array(*[F.struct(F.lit(e).alias("event_name"), F.col(f"{e}1").alias("h1"), F.col(f"{e}2").alias("h2")) for e in LIFT_EVENTS])
+    users = users.select("visits", "n1", "n2", F.inline(each))
+
+    rows = events.sparkSession.createDataFrame([(v, e) for v in ("all", "mobile") for e in LIFT_EVENTS], "visits string, event_name string")
+    key = ["visits", "event_name"]
+    sums = users.groupBy(*key).agg(*[F.sum(c).alias(f"all_{c}") for c in ("n1", "n2", "h1", "h2")])
+    rates = rows.join(sums, key, "left").select(
+        *key, "all_n1", "all_n2", *[F.try_divide(f"all_h{p}", f"all_n{p}").alias(f"rate{p}") for p in periods]
+    )
+    # Six rows, whatever the number of users.
+    parts = [F.try_divide(F.col(f"h{p}") - F.col(f"rate{p}") * F.col(f"n{p}"), f"all_n{p}") for p in periods]
+    errors = users.join(F.broadcast(rates), key).groupBy(*key).agg(F.sqrt(F.sum((parts[1] - parts[0]) ** 2)).alias("standard_error"))
+    change = F.col("rate2") - F.col("rate1")
+    return rates.join(errors, key, "left").select(
+        *key, F.col("rate1").alias("rate_before"), F.col("rate2").alias("rate_after"), change.alias("change"),
+        "standard_error", (F.abs(change) > 1.96 * F.col("standard_error")).alias("significant"),
+    )
+
+
 _PERIOD = (
     "CASE WHEN CAST(ts AS DATE) BETWEEN DATE '2025-04-28' AND DATE '2025-05-27' THEN 'before' "
     "WHEN CAST(ts AS DATE) BETWEEN DATE '2025-05-28' AND DATE '2025-06-28' THEN 'after' END"
@@ -252,3 +286,23 @@ SELECT metric, CAST(before AS BIGINT) AS before, CAST(after AS BIGINT) AS after,
        || regexp_replace(CAST(CAST(change_pct AS DECIMAL(38,1)) AS VARCHAR), '\\.0$', '') || '%' AS label
 FROM r ORDER BY o
 """
+
+PILOT_SIGNIFICANCE_SQL = _pilot_with() + """,
+names AS (SELECT * FROM (VALUES ('add_to_cart'), ('begin_checkout'), ('purchase')) AS t(event_name)),
+kinds AS (SELECT * FROM (VALUES ('all'), ('mobile')) AS t(visits)),
+held AS (SELECT s.period, s.user_id, s.device, names.event_name,
+                EXISTS (SELECT 1 FROM e WHERE e.period = s.period AND e.user_id = s.user_id AND e.event_name = names.event_name
+                                          AND e.ts BETWEEN s.session_start AND s.session_end) AS has
+         FROM sess s, names),
+users AS (SELECT visits, event_name, user_id,
+                 count(*) FILTER (period = 'before') AS n1, count(*) FILTER (period = 'before' AND has) AS h1,
+                 count(*) FILTER (period = 'after') AS n2, count(*) FILTER (period = 'after' AND has) AS h2
+          FROM held JOIN kinds ON visits = 'all' OR device = 'mobile' GROUP BY ALL),
+sums AS (SELECT visits, event_name, nullif(sum(n1), 0)::DOUBLE AS a1, nullif(sum(n2), 0)::DOUBLE AS a2,
+                sum(h1) / a1 AS r1, sum(h2) / a2 AS r2 FROM users GROUP BY ALL),
+errors AS (SELECT visits, event_name, sqrt(sum(((h2 - r2 * n2) / a2 - (h1 - r1 * n1) / a1) ** 2)) AS standard_error
+           FROM users JOIN sums USING (visits, event_name) GROUP BY ALL)
+SELECT visits, event_name, r1 AS rate_before, r2 AS rate_after, r2 - r1 AS change, standard_error,
+       abs(r2 - r1) > 1.96 * standard_error AS significant
+FROM kinds CROSS JOIN names LEFT JOIN sums USING (visits, event_name) LEFT JOIN errors USING (visits, event_name)
+"""

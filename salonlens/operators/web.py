@@ -58,6 +58,7 @@ def sessionize(
     keys: tuple[str, ...] = (),
     bucket_minutes: int = 60,
     summary: bool = False,
+    holds: tuple[str, ...] = (),
 ) -> DataFrame:
     """Cut each user's events into sessions; a gap above ``gap_minutes`` starts one.
 
@@ -83,6 +84,8 @@ def sessionize(
 
     With ``summary`` the result keeps what merging sessions later needs (the
     first event's id and whether a purchase occurred) instead of ``engaged``.
+    For every event name in ``holds`` a column of that name tells whether the
+    session has such an event.
     """
     gap = gap_minutes * _MICROS_PER_MINUTE
     bucket = bucket_minutes * _MICROS_PER_MINUTE
@@ -114,6 +117,7 @@ def sessionize(
         F.count_if(F.col("event_name") == "page_view").alias("_views"),
         first.alias("_first"),
         F.bool_or(F.col("event_name") == "purchase").alias("_purchase"),
+        *[F.coalesce(F.bool_or(F.col("event_name") == name), F.lit(False)).alias(name) for name in holds],
     )
     whole_bucket = Window.partitionBy(*part)
     boundary = (F.col("_seg") == F.min("_seg").over(whole_bucket)) | (F.col("_seg") == F.max("_seg").over(whole_bucket))
@@ -133,10 +137,11 @@ def sessionize(
         F.sum("_views").alias("page_views"),
         F.min("_first").alias("_first"),
         F.bool_or("_purchase").alias("_purchase"),
+        *[F.bool_or(name).alias(name) for name in holds],
     )
     head = [
         *user_keys, "session_start", "session_end", "events", "page_views",
-        F.col("_first.source").alias("source"), F.col("_first.device").alias("device"),
+        F.col("_first.source").alias("source"), F.col("_first.device").alias("device"), *holds,
     ]
     if summary:
         return sessions.select(*head, F.col("_first.event_id").alias("first_id"), F.col("_purchase").alias("purchase"))

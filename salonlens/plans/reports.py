@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salonlens.operators import appointments as appts
 from salonlens.operators import churn
 from salonlens.operators import coupons as cp
+from salonlens.operators import forecast
 from salonlens.operators import loyalty
 from salonlens.operators import members as mem
 from salonlens.operators import newsletters as news
@@ -234,6 +235,10 @@ def top_services(spark, data_dir, k: int = 10) -> DataFrame:
     return appts.top_services(_t(spark, data_dir, "appointments"), k)
 
 
+def booking_forecast(spark, data_dir, as_of=AS_OF, days: int = 28) -> DataFrame:
+    return forecast.booking_forecast(_t(spark, data_dir, "appointments"), as_of, days)
+
+
 def latest_month_snapshot(spark, data_dir) -> DataFrame:
     return score.latest_month_snapshot(_t(spark, data_dir, "members"), _t(spark, data_dir, "appointments"))
 

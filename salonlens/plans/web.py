@@ -72,6 +72,10 @@ def pilot_conclusion(spark, data_dir, before=pilot.BEFORE, after=pilot.AFTER) ->
     return pilot.pilot_conclusion(_events(spark, data_dir), before, after)
 
 
+def pilot_significance(spark, data_dir, before=pilot.BEFORE, after=pilot.AFTER) -> DataFrame:
+    return pilot.pilot_significance(_events(spark, data_dir), before, after)
+
+
 def web_daily_users_approx(spark, data_dir) -> DataFrame:
     return web.web_daily_users_approx(_events(spark, data_dir))
 

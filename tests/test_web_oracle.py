@@ -26,6 +26,7 @@ CASES = {
     "pilot_daily": (jobs.pilot_daily, pilot.PILOT_DAILY_SQL),
     "pilot_lift": (jobs.pilot_lift, pilot.PILOT_LIFT_SQL),
     "pilot_conclusion": (jobs.pilot_conclusion, pilot.PILOT_CONCLUSION_SQL),
+    "pilot_significance": (jobs.pilot_significance, pilot.PILOT_SIGNIFICANCE_SQL),
     "purchase_attribution": (jobs.purchase_attribution, journeys.PURCHASE_ATTRIBUTION_SQL),
     "sessions_compaction": (jobs.sessions_compaction, compaction.CURRENT_VERSIONS_SQL),
     "abandoned_carts": (jobs.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
