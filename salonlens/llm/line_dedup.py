@@ -19,7 +19,6 @@ without a doc_id come last and are no copies of each other.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salonlens.llm.shingles import mixed
+from salonlens.llm.sieve import sifted
 from salonlens.llm.store import stored, table
 from salonlens.llm.words import slices, words_of
 
 LEAST_WORDS = 50
-_WORD = re.compile(r"[^ \t-\r]+")
+# Which bytes are white space between words.
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,7 +52,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def runs(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Of every text, the names and marks of its runs of ``least_words`` words, by first word."""
     words = words_of(texts, lower=False)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.distinct.cast(pa.binary()).to_pylist()), np.uint64, len(words.distinct))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64, len(words.distinct))
     names = marks = np.zeros(0, np.uint64)
     if len(words.codes) >= least_words:
         level, length = mixed(hashes[words.codes]), 1
@@ -70,13 +71,19 @@ def runs(texts: pa.Array, least_words: int) -> Iterator[tuple[np.ndarray, np.nda
         start = end
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once.  For a text's few hundred values sorting is faster than ``numpy.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _mark_batches(batches, least_words: int):
     for batch in batches:
         for part in slices(batch):
             found, again = [], []
             for names, marks in runs(part.column("text"), least_words):
-                found.append(np.unique(marks[np.diff(marks, prepend=~marks[:1]) != 0]))
-                again.append(len(np.unique(names)) < len(names))
+                found.append(_distinct(marks[np.append(True, marks[1:] != marks[:-1])[: len(marks)]]))
+                again.append(len(_distinct(names)) < len(names))
             yield pa.RecordBatch.from_arrays(
                 [part.column("key"), part.column("place"), pa.array(found, pa.list_(pa.int64())), pa.array(again, pa.bool_())],
                 ["key", "place", "names", "again"],
@@ -87,7 +94,7 @@ def _run_batches(batches, least_words: int):
     for batch in batches:
         for part in slices(batch):
             found = [
-                np.unique(names[np.isin(marks, shared.values.to_numpy())])
+                _distinct(names[np.isin(marks, shared.values.to_numpy())])
                 for (names, marks), shared in zip(runs(part.column("text"), least_words), part.column("shared"), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([part.column("key"), part.column("place"), pa.array(found, pa.list_(pa.int64()))], ["key", "place", "names"])
@@ -104,9 +111,14 @@ def _without(text: str, names: np.ndarray, copies: np.ndarray, least_words: int)
     drop = np.bincount(start, minlength=words + 1) - np.bincount(begins + least_words, minlength=words + 1)
     cut = np.cumsum(drop)[:words] > 0
     edges = np.flatnonzero(np.diff(cut, prepend=False, append=False)).tolist()
-    places = [0, *[m.start() for m in _WORD.finditer(text)][1:], len(text)]
-    kept = [0, *(places[e] for e in edges), len(text)]
-    return "".join(text[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)), int(cut.sum())
+    if not edges:
+        return text, 0
+    whole = text.encode()
+    letters = ~_SPACE[np.frombuffer(whole, np.uint8)]
+    places = np.flatnonzero(letters & ~np.append(False, letters[:-1]))
+    places = np.concatenate([[0], places[1:], [len(whole)]])
+    kept = [0, *places[edges].tolist(), len(whole)]
+    return b"".join(whole[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)).decode(), int(cut.sum())
 
 
 def _cut_batches(batches, least_words: int):
@@ -121,15 +133,25 @@ def _cut_batches(batches, least_words: int):
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string()), pa.array(counts)], ["row", "text", "words_removed"])
 
 
-def _shared(found: DataFrame) -> DataFrame:
-    """``key``, ``place``, ``name`` and its ``first`` place, for names that stand in several places."""
+def _shared(found: DataFrame, few: bool) -> DataFrame:
+    """``key``, ``place``, ``name`` and its ``first`` place, for names that stand in several places.
+
+    Where only a ``few`` names do, the others are left out before the join.
+    """
     each = found.select("key", "place", F.explode("names").alias("name"))
     firsts = each.groupBy("name").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    return each.join(firsts.select("name", "first"), "name")
+    firsts = firsts.select("name", "first")
+    if few:
+        firsts = stored(firsts, "first_places")
+        each = sifted(each, "name", firsts).where("likely").drop("likely")
+    return each.join(firsts, "name")
 
 
 def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``text`` without later copies, and ``words_removed``."""
+    """``row`` (all columns of ``docs``), ``text`` without later copies, and ``words_removed``.
+
+    Texts that share nothing stay where they are; only the others are shuffled.
+    """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), place.alias("place"))
     marked = stored(
@@ -138,18 +160,20 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
         ),
         "marks",
     )
-    shared = _shared(marked).groupBy("key").agg(F.collect_set("name").alias("shared"))
+    shared = stored(_shared(marked, few=True).groupBy("key").agg(F.collect_set("name").alias("shared")), "shared_marks")
     found = stored(
-        rows.select("key", "place", "row.text").join(shared, "key").mapInArrow(
+        sifted(rows, "key", shared).where("likely").select("key", "place", "row.text").join(shared, "key").mapInArrow(
             lambda b: _run_batches(b, least_words), "key long, place long, names array<long>"
         ),
         "runs",
     )
-    copies = _shared(found).where("place > first").select("key", "name")
+    copies = _shared(found, few=False).where("place > first").select("key", "name")
     within = marked.where("again").select("key", F.lit(None).cast("long").alias("name"))
-    copies = copies.union(within).groupBy("key").agg(F.collect_set("name").alias("copies"))
+    copies = stored(copies.union(within).groupBy("key").agg(F.collect_set("name").alias("copies")), "copies")
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()), T.StructField("words_removed", T.LongType())])
-    return rows.join(copies, "key", "left").select("row", "row.text", "copies").mapInArrow(lambda b: _cut_batches(b, least_words), schema)
+    split = sifted(rows, "key", copies)
+    cut = split.where("likely").join(copies, "key", "left").select("row", "row.text", "copies").mapInArrow(lambda b: _cut_batches(b, least_words), schema)
+    return cut.unionByName(split.where("not likely").select("row", "row.text", F.lit(0).cast("long").alias("words_removed")))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
