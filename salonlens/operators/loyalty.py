@@ -138,6 +138,43 @@ def deal_affinity(deal_uses: DataFrame) -> DataFrame:
     )
 
 
+def deal_recommendations(members: DataFrame, deal_uses: DataFrame, k: int = 5) -> DataFrame:
+    """Per member the ``k`` deals it has not used that are most like those it has, best first.
+
+    Two deals are alike as far as the same customers use both; a deal's score is the sum of its
+    likeness to each of the member's deals.  Equal scores go to the deal with more customers, so
+    newcomers get the most used deals.
+
+    Deals are never paired with all members: those without any likeness come from the shop's list of
+    deals by popularity, of which a member that used n deals needs no more than the first n + ``k``.
+    """
+    code = F.col("pricing_code")
+    used = deal_uses.where(code.isNotNull() & (code != "") & F.col("customer_id").isNotNull()).select("customer_id", code.alias("code")).distinct()
+    popular = used.groupBy("code").agg(F.count(F.lit(1)).alias("customers"))
+    popular = popular.agg(F.sort_array(F.collect_list(F.struct((-F.col("customers")).alias("rank"), "code")))).scalar()
+
+    people = members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    chosen = used.join(people, "customer_id", "left_semi")
+    both = deal_affinity(deal_uses)
+    likeness = F.col("customers_both") / F.sqrt(F.col("customers_a").cast("double") * F.col("customers_b"))
+    ways = [F.struct(F.col(f"code_{a}").alias("code"), F.col(f"code_{b}").alias("other"), F.col(f"customers_{b}").alias("customers")) for a, b in ("ab", "ba")]
+    alike = both.select(likeness.alias("likeness"), F.inline(F.array(*ways)))
+    scores = chosen.join(alike, "code").select("customer_id", F.col("other").alias("code"), "customers", "likeness", F.lit(False).alias("used"))
+
+    numbers = people.join(chosen.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customer_id", "left")
+    first = F.slice("popular", F.lit(1), (F.coalesce("n", F.lit(0)) + k).cast("int"))
+    fill = numbers.withColumn("popular", popular).select("customer_id", F.inline(first))
+    fill = fill.select("customer_id", "code", (-F.col("rank")).alias("customers"), F.lit(0.0).alias("likeness"), F.lit(False).alias("used"))
+    own = chosen.select("customer_id", "code", F.lit(None).cast("long").alias("customers"), F.lit(0.0).alias("likeness"), F.lit(True).alias("used"))
+
+    every = scores.unionByName(fill).unionByName(own).groupBy("customer_id", "code").agg(
+        F.max("customers").alias("customers"), round_half_up(F.sum("likeness"), 6).alias("score"), F.bool_or("used").alias("used")
+    )
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("customers"), "code")
+    ranked = every.where("not used").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("customer_id", F.col("rank").cast("bigint").alias("rank"), F.col("code").alias("pricing_code"), "score")
+
+
 COHORT_RETENTION_SQL = """
 WITH people AS (SELECT customer_id, date_trunc('month', min(signup_date))::DATE AS cohort FROM members
                 WHERE signup_date IS NOT NULL GROUP BY customer_id),
@@ -161,6 +198,21 @@ SELECT code_a, code_b, a.customers AS customers_a, b.customers AS customers_b, c
 FROM both_used JOIN each a ON a.code = code_a JOIN each b ON b.code = code_b
 """
 
+DEAL_RECOMMENDATIONS_SQL = """
+WITH used AS (SELECT DISTINCT customer_id, pricing_code AS code FROM deal_uses
+              WHERE customer_id IS NOT NULL AND pricing_code <> ''),
+each AS (SELECT code, count(*) AS customers FROM used GROUP BY code),
+alike AS (SELECT a.code, b.code AS other, count(*) / sqrt(any_value(x.customers)::DOUBLE * any_value(y.customers)) AS likeness
+          FROM used a JOIN used b ON a.customer_id = b.customer_id AND a.code <> b.code
+          JOIN each x ON x.code = a.code JOIN each y ON y.code = b.code GROUP BY a.code, b.code),
+sums AS (SELECT customer_id, other AS code, sum(likeness) AS score FROM used JOIN alike USING (code) GROUP BY ALL),
+every AS (SELECT m.customer_id, e.code, e.customers, round(coalesce(score, 0), 6) AS score
+          FROM (SELECT DISTINCT customer_id FROM members) m CROSS JOIN each e LEFT JOIN sums USING (customer_id, code)
+          WHERE NOT EXISTS (SELECT 1 FROM used u WHERE u.customer_id = m.customer_id AND u.code = e.code))
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, customers DESC, code) AS rank, code AS pricing_code, score
+FROM every QUALIFY rank <= 5
+"""
+
 MEMBER_MOVEMENTS_SQL = """
 WITH months AS (SELECT CAST(m AS DATE) AS month, last_day(m) AS e, CAST(m AS DATE) - 1 AS s
                 FROM generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2026-06-01', INTERVAL 1 MONTH) AS t(m)),

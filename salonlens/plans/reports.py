@@ -266,6 +266,10 @@ def deal_affinity(spark, data_dir) -> DataFrame:
     return loyalty.deal_affinity(_t(spark, data_dir, "deal_uses"))
 
 
+def deal_recommendations(spark, data_dir, k: int = 5) -> DataFrame:
+    return loyalty.deal_recommendations(_t(spark, data_dir, "members"), _t(spark, data_dir, "deal_uses"), k)
+
+
 def member_churn_risk(spark, data_dir, as_of=AS_OF) -> DataFrame:
     tables = [_t(spark, data_dir, name) for name in ("members", "deal_uses", "appointments")]
     return churn.member_churn_risk(*tables, as_of=as_of)

@@ -31,6 +31,20 @@ def test_a_customer_with_many_deals_is_paired_in_parts(spark, monkeypatch):
     assert tuple(pairs["PP001", "pp001"])[2:] == (2, 1, 1, 1.0)
 
 
+def test_newcomers_get_the_most_used_deals(spark):
+    members = spark.createDataFrame([(i, "A", None, None) for i in (1, 2, 3, 4)] * 2, INPUT_SCHEMAS["members"])
+    uses = [(1, "B"), (1, "C"), (5, "B"), (5, "C"), (5, "C"), (6, "A"), (7, "A"), (7, ""), (None, "Z"), (2, "B"), (3, "a"), (3, "A"), (3, "B"), (3, "C")]
+    uses = spark.createDataFrame([(c, None, code, "deal", None, None, None) for c, code in uses], INPUT_SCHEMAS["deal_uses"])
+    found = {}
+    for r in sorted(loyalty.deal_recommendations(members, uses, 2).collect()):
+        found.setdefault(r.customer_id, []).append((r.rank, r.pricing_code, r.score))
+    # B has 4 customers, A and C 3, a 1; B and C share 3, B and A 1, C and A 1, each of them and a 1.
+    assert found[4] == [(1, "B", 0.0), (2, "A", 0.0)]
+    assert found[2] == [(1, "C", 0.866025), (2, "a", 0.5)]
+    assert found[1] == [(1, "a", 1.07735), (2, "A", 0.622008)]
+    assert 3 not in found
+
+
 def test_equal_values_score_alike(spark, monkeypatch):
     members = spark.createDataFrame([(i, "A", None, None) for i in range(1, 7)] * 2, INPUT_SCHEMAS["members"])
     uses = [(i, None, "PP1", "deal", None, None, None) for i, n in enumerate((1, 1, 1, 2, 9), 1) for _ in range(n)]

@@ -73,6 +73,7 @@ CASES = {
     "member_movements": (reports.member_movements, loyalty.MEMBER_MOVEMENTS_SQL),
     "member_rfm_scores": (reports.member_rfm_scores, loyalty.MEMBER_RFM_SCORES_SQL),
     "deal_affinity": (reports.deal_affinity, loyalty.DEAL_AFFINITY_SQL),
+    "deal_recommendations": (reports.deal_recommendations, loyalty.DEAL_RECOMMENDATIONS_SQL),
 }
 
 # Reports whose row order is fully determined (ties broken by keys).
