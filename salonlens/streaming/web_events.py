@@ -72,6 +72,11 @@ def _read(spark: SparkSession, state: str, table: str) -> DataFrame | None:
     return spark.read.schema(STATE_SCHEMAS[table]).parquet(path)
 
 
+def _large(df: DataFrame) -> DataFrame:
+    """Rows that grow with the log: joined by a shuffle, never gathered on the driver for a broadcast."""
+    return df.hint("merge")
+
+
 def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """The landing folder of event files as a stream, oldest files first."""
     return (
@@ -104,14 +109,15 @@ def _write(df: DataFrame, state: str, table: str, batch_id: int, partition: str
 
 def store_new_events(batch: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, list]:
     """Store the batch's events not stored before; returns them and their dates."""
-    events = batch.select(*EVENT_COLUMNS).distinct()
-    events = events.withColumns({"date": F.to_date("ts"), "arrival": F.to_date("received_at")})
+    events = batch.select(*EVENT_COLUMNS).withColumns({"date": F.to_date("ts"), "arrival": F.to_date("received_at")})
     # One micro-batch spans few arrival dates; they bound what is read.
     arrivals = [r[0] for r in events.select("arrival").distinct().collect()]
+    # Copies meet where the stored events are looked up, so the events move once.
+    events = events.repartition("arrival", "event_id").distinct()
     earlier = _read(batch.sparkSession, state, "clean")
     if earlier is not None:
         earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrival").isin(arrivals))
-        events = events.join(earlier.select("arrival", "event_id"), ["arrival", "event_id"], "left_anti")
+        events = events.join(_large(earlier.select("arrival", "event_id")), ["arrival", "event_id"], "left_anti")
     stored = _write(events, state, "clean", batch_id, "arrival")
     dates = [r[0] for r in stored.select("date").distinct().collect()]
     return stored.select(*EVENT_COLUMNS, "date"), dates
@@ -127,7 +133,7 @@ def add_daily_increments(new_events: DataFrame, dates: list, state: str, batch_i
     pairs = new_events.where(F.col("user_id").isNotNull()).select("date", "user_id").distinct()
     earlier = _earlier(spark, state, "pairs", batch_id, dates)
     if earlier is not None:
-        pairs = pairs.join(earlier.select("date", "user_id"), ["date", "user_id"], "left_anti")
+        pairs = pairs.join(_large(earlier.select("date", "user_id")), ["date", "user_id"], "left_anti")
     pairs = _write(pairs, state, "pairs", batch_id, "date")
     counts = new_events.groupBy("date").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_name") == "page_view").alias("page_views")
@@ -180,7 +186,7 @@ def current_sessions(spark: SparkSession, state: str, before: int | None = None,
         if ending_from is not None:
             retired = retired.where(F.col("end_date") >= F.lit(ending_from))
         versions = versions.join(
-            retired.select("user_id", "session_start", "origin"), ["user_id", "session_start", "origin"], "left_anti"
+            _large(retired.select("user_id", "session_start", "origin")), ["user_id", "session_start", "origin"], "left_anti"
         )
     return versions
 
@@ -207,12 +213,13 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
     stored = current_sessions(spark, state, before=batch_id, ending_from=ending_from)
     if stored is not None:
         near = (
-            stored.join(span, "user_id")
+            stored.join(_large(span), "user_id")
             .where(
                 (micros("session_end") >= micros("_lo") - F.lit(gap))
                 & (micros("session_start") <= micros("_hi") + F.lit(gap))
             )
             .select(*_SUMMARY, "origin", "end_date")
+            .persist()
         )
         intervals = segments.select(*_SUMMARY, "origin").unionByName(near.drop("end_date"))
     else:
@@ -242,6 +249,7 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
     _write(merged.withColumn("end_date", F.to_date("session_end")), state, "sessions", batch_id, "end_date")
     if near is not None:
         _write(near, state, "retired", batch_id, "end_date")
+        near.unpersist()
 
 
 def sessions_table(spark: SparkSession, state: str) -> DataFrame:
