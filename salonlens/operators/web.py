@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salonlens.functions import pct, round_half_even
+from salonlens.functions.spread import spread
 
 DEFAULT_START = dt.date(2025, 12, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
@@ -98,7 +99,7 @@ def sessionize(
         .select(*keys, "user_id", "event_id", "ts", "event_name", "source", "device")
         .withColumn("_t", micros())
         .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket)))
-        .repartition(*part)
+        .transform(spread, *part)
         .distinct()
     )
     in_bucket = Window.partitionBy(*part).orderBy("_t", "event_id")
