@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from salonlens.operators.members import customer_360_exact
 PAIRED_AT_ONCE = 64
 # Days after a purchase in which a member counts as an active buyer.
 ACTIVE_DAYS = 90
+# Scores of members and deals that a task holds at once.
+SCORED_AT_ONCE = 1 << 20
 # Distinct values that one task ranks.
 RANKED_AT_ONCE = 1 << 16
 
@@ -145,34 +149,57 @@ def deal_recommendations(members: DataFrame, deal_uses: DataFrame, k: int = 5) -
     likeness to each of the member's deals.  Equal scores go to the deal with more customers, so
     newcomers get the most used deals.
 
-    Deals are never paired with all members: those without any likeness come from the shop's list of
-    deals by popularity, of which a member that used n deals needs no more than the first n + ``k``.
+    The likeness of the shop's deals is worked out first and sent to every task, which then scores
+    its members one after another: what is shuffled is the deals used, not every deal's score.
     """
     code = F.col("pricing_code")
     used = deal_uses.where(code.isNotNull() & (code != "") & F.col("customer_id").isNotNull()).select("customer_id", code.alias("code")).distinct()
-    popular = used.groupBy("code").agg(F.count(F.lit(1)).alias("customers"))
-    popular = popular.agg(F.sort_array(F.collect_list(F.struct((-F.col("customers")).alias("rank"), "code")))).scalar()
+    customers = {r["code"]: r["customers"] for r in used.groupBy("code").agg(F.count(F.lit(1)).alias("customers")).toArrow().to_pylist()}
+    deals = sorted(customers, key=lambda c: (-customers[c], c))
+    likeness = F.col("customers_both") / F.sqrt(F.col("customers_a").cast("double") * F.col("customers_b"))
+    pairs = deal_affinity(deal_uses).select("code_a", "code_b", likeness.alias("likeness")).toArrow()
 
     people = members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    chosen = used.join(people, "customer_id", "left_semi")
-    both = deal_affinity(deal_uses)
-    likeness = F.col("customers_both") / F.sqrt(F.col("customers_a").cast("double") * F.col("customers_b"))
-    ways = [F.struct(F.col(f"code_{a}").alias("code"), F.col(f"code_{b}").alias("other"), F.col(f"customers_{b}").alias("customers")) for a, b in ("ab", "ba")]
-    alike = both.select(likeness.alias("likeness"), F.inline(F.array(*ways)))
-    scores = chosen.join(alike, "code").select("customer_id", F.col("other").alias("code"), "customers", "likeness", F.lit(False).alias("used"))
-
-    numbers = people.join(chosen.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customer_id", "left")
-    first = F.slice("popular", F.lit(1), (F.coalesce("n", F.lit(0)) + k).cast("int"))
-    fill = numbers.withColumn("popular", popular).select("customer_id", F.inline(first))
-    fill = fill.select("customer_id", "code", (-F.col("rank")).alias("customers"), F.lit(0.0).alias("likeness"), F.lit(False).alias("used"))
-    own = chosen.select("customer_id", "code", F.lit(None).cast("long").alias("customers"), F.lit(0.0).alias("likeness"), F.lit(True).alias("used"))
-
-    every = scores.unionByName(fill).unionByName(own).groupBy("customer_id", "code").agg(
-        F.max("customers").alias("customers"), round_half_up(F.sum("likeness"), 6).alias("score"), F.bool_or("used").alias("used")
+    chosen = used.join(people, "customer_id", "left_semi").groupBy("customer_id").agg(F.collect_list("code").alias("codes"))
+    every = people.join(chosen, "customer_id", "left").select("customer_id", F.coalesce("codes", F.array().cast("array<string>")).alias("codes"))
+    return every.mapInPandas(
+        _best_deals(deals, pairs.to_pandas(), k), "customer_id bigint, rank bigint, pricing_code string, score double"
     )
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("customers"), "code")
-    ranked = every.where("not used").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("customer_id", F.col("rank").cast("bigint").alias("rank"), F.col("code").alias("pricing_code"), "score")
+
+
+def _best_deals(deals: list[str], pairs: pd.DataFrame, k: int):
+    """The scoring of batches of members, for ``deals`` in order of preference at equal scores."""
+    places = {deal: i for i, deal in enumerate(deals)}
+    a, b = (pairs[c].map(places).to_numpy(dtype=np.int64) for c in ("code_a", "code_b"))
+    one, other, likeness = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(pairs["likeness"].to_numpy(), 2)
+    order = np.argsort(one, kind="stable")
+    other, likeness, ends = other[order], likeness[order], np.searchsorted(one[order], np.arange(len(deals) + 1))
+    names, n, k = np.array(deals, dtype=object), len(deals), min(k, len(deals))
+
+    def best(batches):
+        for batch in batches if k else ():
+            # So many members at once that their scores take a few megabytes.
+            for at in range(0, len(batch), step := 1 + SCORED_AT_ONCE // n):
+                part = batch.iloc[at : at + step]
+                own = [[places[deal] for deal in codes] for codes in part["codes"]]
+                scores = np.zeros((len(part), n))
+                for row, mine in zip(scores, own):
+                    for i in mine:
+                        row[other[ends[i] : ends[i + 1]]] += likeness[ends[i] : ends[i + 1]]
+                # Rounded to 6 places; the small part keeps exact halves that the sum missed by its last bit.
+                marks = np.floor(scores * 1e6 + 0.500001).astype(np.int64) * n + np.arange(n - 1, -1, -1)
+                for row, mine in zip(marks, own):
+                    row[mine] = -1
+                top = np.sort(np.partition(marks, n - k)[:, n - k :])[:, ::-1]
+                found = top >= 0
+                yield pd.DataFrame({
+                    "customer_id": np.repeat(part["customer_id"].to_numpy(), k).reshape(-1, k)[found],
+                    "rank": np.tile(np.arange(1, k + 1), (len(part), 1))[found],
+                    "pricing_code": names[n - 1 - top[found] % n],
+                    "score": top[found] // n / 1e6,
+                })
+
+    return best
 
 
 COHORT_RETENTION_SQL = """

@@ -45,6 +45,20 @@ def test_newcomers_get_the_most_used_deals(spark):
     assert 3 not in found
 
 
+def test_deals_are_scored_without_a_row_for_each_member_and_deal(spark, monkeypatch):
+    monkeypatch.setattr(loyalty, "SCORED_AT_ONCE", 1)
+    members = spark.createDataFrame([(i, "A", None, None) for i in range(1, 5)], INPUT_SCHEMAS["members"])
+    uses = spark.createDataFrame([(i, None, c, "deal", None, None, None) for i, c in ((1, "A"), (1, "B"), (2, "A"), (9, "C"))], INPUT_SCHEMAS["deal_uses"])
+    found = loyalty.deal_recommendations(members, uses, 2)
+    assert sorted((r.customer_id, r.rank, r.pricing_code, r.score) for r in found.collect()) == [
+        (1, 1, "C", 0.0), (2, 1, "B", 0.707107), (2, 2, "C", 0.0), (3, 1, "A", 0.0), (3, 2, "B", 0.0), (4, 1, "A", 0.0), (4, 2, "B", 0.0),
+    ]
+    # Each member is one row until its best deals are known.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+    assert loyalty.deal_recommendations(members, uses.limit(0)).count() == 0
+
+
 def test_equal_values_score_alike(spark, monkeypatch):
     members = spark.createDataFrame([(i, "A", None, None) for i in range(1, 7)] * 2, INPUT_SCHEMAS["members"])
     uses = [(i, None, "PP1", "deal", None, None, None) for i, n in enumerate((1, 1, 1, 2, 9), 1) for _ in range(n)]
