@@ -45,28 +45,31 @@ def member_movements(members: DataFrame, deal_uses: DataFrame, first: str = "202
     """Per month from ``first`` to ``last``: buyers active at its end, kept, lost, won back and new.
 
     A purchase makes a member active at the few month ends that follow within ``ACTIVE_DAYS``,
-    so each member is at most one row a month however often it buys.
+    which are worked out in one row per member; a member's distinct dates are bounded by the calendar.
     """
     start, end = (F.to_date(F.lit(f"{month}-01")) for month in (first, last))
     month = F.expr("INTERVAL 1 MONTH")
-    bought = deal_uses.where(F.col("date").isNotNull()).select("customer_id", "date")
+    near = F.col("date").between(F.date_sub(F.add_months(start, -1), ACTIVE_DAYS), F.last_day(end))
+    bought = deal_uses.where(F.col("date").isNotNull()).groupBy("customer_id").agg(
+        F.min("date").alias("first_purchase"), F.collect_set(F.when(near, F.col("date"))).alias("dates")
+    )
     bought = bought.join(members.select("customer_id").distinct(), "customer_id", "left_semi")
-    first_buys = bought.groupBy("customer_id").agg(F.min("date").alias("first_purchase"))
 
-    near = bought.where(F.col("date").between(F.date_sub(F.add_months(start, -1), ACTIVE_DAYS), F.last_day(end)))
-    until = F.date_add("date", ACTIVE_DAYS)
-    active = near.select("customer_id", until.alias("until"), F.explode(F.sequence(month_of("date"), month_of(until), month)).alias("month"))
-    active = active.where(F.last_day("month") <= F.col("until")).select("customer_id", "month").distinct()
+    def month_ends(date):
+        until = F.date_add(date, ACTIVE_DAYS)
+        return F.filter(F.sequence(month_of(date), month_of(until), month), lambda m: F.last_day(m) <= until)
+
+    active = bought.select("first_purchase", F.array_distinct(F.flatten(F.transform("dates", month_ends))).alias("months"))
     # Being active at a month's end counts for that month and as the start of the next.
-    marks = F.array(
-        F.struct("month", F.lit(True).alias("at_end")), F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("at_end"))
-    )
-    states = active.select("customer_id", F.inline(marks)).groupBy("customer_id", "month").agg(
-        F.bool_or("at_end").alias("at_end"), F.bool_or(~F.col("at_end")).alias("at_start")
+    following = F.transform("months", lambda m: F.add_months(m, 1))
+    states = active.select("first_purchase", "months", F.explode(F.array_union("months", following)).alias("month"))
+    states = states.select(
+        "first_purchase", "month", F.array_contains("months", F.col("month")).alias("at_end"),
+        F.array_contains("months", F.add_months("month", -1)).alias("at_start"),
     )
     new = F.col("first_purchase") >= F.col("month")
     gained = F.col("at_end") & ~F.col("at_start")
-    counts = states.join(first_buys, "customer_id").groupBy("month").agg(
+    counts = states.groupBy("month").agg(
         F.count_if("at_end").alias("active"),
         F.count_if(F.col("at_end") & F.col("at_start")).alias("kept"),
         F.count_if(~F.col("at_end")).alias("lost"),

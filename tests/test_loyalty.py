@@ -80,6 +80,14 @@ def test_members_lost_and_won_back(spark):
     assert rows == [(1, 0, 0, 0, 1), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0), (1, 1, 0, 0, 0), (1, 0, 1, 0, 1), (2, 1, 0, 1, 0), (2, 2, 0, 0, 0)]
 
 
+def test_movements_keep_one_row_per_member_until_months_are_counted(spark):
+    members, uses = (spark.createDataFrame([], INPUT_SCHEMAS[name]) for name in ("members", "deal_uses"))
+    found = loyalty.member_movements(members, uses, "2024-01", "2024-02")
+    assert [tuple(r)[1:] for r in found.collect()] == [(0, 0, 0, 0, 0)] * 2
+    grouped = [line for line in found._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate [" in line]
+    assert not any("customer_id" in line.split("]")[0] and "month" in line.split("]")[0] for line in grouped)
+
+
 def test_compacting_twice_changes_nothing(spark, tmp_path):
     at = dt.datetime(2025, 1, 1)
     log = [(i, 1, False, 7, at, at, i, 1, None, "mobile", True) for i in (1, 2, 3, 3, 4)]
