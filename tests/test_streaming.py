@@ -33,6 +33,9 @@ def test_late_event_joins_two_sessions_and_copies_count_once(spark, tmp_path):
     _land(spark, landing, "b", second)
     q = web_events.run_event_stream(web_events.event_stream(spark, f"{landing}/*"), state, checkpoint, daily=True, sessions=True)
     q.awaitTermination()
+    # What grows with the log is never gathered for a broadcast, however small it is now.
+    plan = web_events.sessions_table(spark, state)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
     sessions = sorted(tuple(r) for r in web_events.sessions_table(spark, state).collect())
     everything = spark.createDataFrame(first + second, SCHEMA)
     expected = sorted(tuple(r) for r in sessionize(everything).collect())
