@@ -6,6 +6,7 @@ import pytest
 
 from salonlens.operators import web
 from salonlens.operators.web import sessionize
+from salonlens.sources.tables import INPUT_SCHEMAS
 
 SCHEMA = (
     "event_id bigint, ts timestamp_ntz, user_id bigint, event_name string, "
@@ -108,3 +109,9 @@ def test_search_terms_junk_removed_after_top(spark):
             rows.append((eid, dt.datetime(2025, 12, 3), 1, "view_search_results", "/s", "s", "m", term))
     out = web.web_search_terms(_events(spark, rows), k=4).collect()
     assert [(r.search_term, r.events) for r in out] == [("Shampoo", 6)]
+
+
+def test_events_are_dealt_over_all_shuffle_partitions(spark):
+    events = spark.createDataFrame([], INPUT_SCHEMAS["web_events"])
+    plan = sessionize(events)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
