@@ -100,15 +100,19 @@ def _write(df: DataFrame, state: str, table: str, batch_id: int, partition: str
     """Write a batch's rows under its own batch id (replacing a previous attempt)."""
     target = f"{state}/{table}/batch_id={batch_id}"
     fields = [f for f in STATE_SCHEMAS[table].fields if f.name != "batch_id"]
-    writer = df.select(*[f.name for f in fields]).write.mode("overwrite")
+    df = df.select(*[f.name for f in fields])
+    if partition == "end_date":
+        # Sessions are few and small: a file or so per day, not one from every task.
+        df = df.hint("rebalance", partition)
+    writer = df.write.mode("overwrite")
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(target)
     return df.sparkSession.read.schema(T.StructType(fields)).parquet(target)
 
 
-def store_new_events(batch: DataFrame, state: str, batch_id: int) -> tuple[DataFrame, list]:
-    """Store the batch's events not stored before; returns them and their dates."""
+def store_new_events(batch: DataFrame, state: str, batch_id: int) -> DataFrame:
+    """Store the batch's events not stored before; returns them with their dates."""
     events = batch.select(*EVENT_COLUMNS).withColumns({"date": F.to_date("ts"), "arrival": F.to_date("received_at")})
     # One micro-batch spans few arrival dates; they bound what is read.
     arrivals = [r[0] for r in events.select("arrival").distinct().collect()]
@@ -118,9 +122,7 @@ def store_new_events(batch: DataFrame, state: str, batch_id: int) -> tuple[DataF
     if earlier is not None:
         earlier = earlier.where((F.col("batch_id") < batch_id) & F.col("arrival").isin(arrivals))
         events = events.join(_large(earlier.select("arrival", "event_id")), ["arrival", "event_id"], "left_anti")
-    stored = _write(events, state, "clean", batch_id, "arrival")
-    dates = [r[0] for r in stored.select("date").distinct().collect()]
-    return stored.select(*EVENT_COLUMNS, "date"), dates
+    return _write(events, state, "clean", batch_id, "arrival").select(*EVENT_COLUMNS, "date")
 
 
 def clean_events(spark: SparkSession, state: str) -> DataFrame:
@@ -128,8 +130,9 @@ def clean_events(spark: SparkSession, state: str) -> DataFrame:
     return _read(spark, state, "clean").select(*EVENT_COLUMNS)
 
 
-def add_daily_increments(new_events: DataFrame, dates: list, state: str, batch_id: int) -> None:
+def add_daily_increments(new_events: DataFrame, state: str, batch_id: int) -> None:
     spark = new_events.sparkSession
+    dates = [r[0] for r in new_events.select("date").distinct().collect()]
     pairs = new_events.where(F.col("user_id").isNotNull()).select("date", "user_id").distinct()
     earlier = _earlier(spark, state, "pairs", batch_id, dates)
     if earlier is not None:
@@ -201,17 +204,21 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
     """
     spark = new_events.sparkSession
     gap = gap_minutes * 60 * 1_000_000
-    segments = sessionize(new_events, gap_minutes, summary=True).withColumn("origin", F.lit(None).cast("int"))
-    span = segments.groupBy("user_id").agg(
-        F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
-    )
-    # Stored sessions near the batch end at most the gap before its earliest event.
-    earliest = new_events.agg(F.min("ts")).first()[0]
-    if earliest is None:
+    # Kept, since they are needed three times and cutting the events is most of the work.
+    segments = sessionize(new_events, gap_minutes, summary=True).withColumn("origin", F.lit(None).cast("int")).persist()
+    earliest = segments.agg(F.min("session_start")).first()[0]
+    if earliest is None and table_exists(spark, f"{state}/sessions"):
+        segments.unpersist()
         return
-    ending_from = (earliest - dt.timedelta(minutes=gap_minutes)).date()
-    stored = current_sessions(spark, state, before=batch_id, ending_from=ending_from)
+    stored = None
+    if earliest is not None:
+        # Stored sessions near the batch end at most the gap before its earliest event.
+        ending_from = (earliest - dt.timedelta(minutes=gap_minutes)).date()
+        stored = current_sessions(spark, state, before=batch_id, ending_from=ending_from)
     if stored is not None:
+        span = segments.groupBy("user_id").agg(
+            F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi")
+        )
         near = (
             stored.join(_large(span), "user_id")
             .where(
@@ -250,6 +257,7 @@ def merge_sessions(new_events: DataFrame, state: str, batch_id: int, gap_minutes
     if near is not None:
         _write(near, state, "retired", batch_id, "end_date")
         near.unpersist()
+    segments.unpersist()
 
 
 def sessions_table(spark: SparkSession, state: str) -> DataFrame:
@@ -278,9 +286,9 @@ def run_event_stream(
     which suits scheduled runs; otherwise it keeps running.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        new_events, dates = store_new_events(batch, state, batch_id)
+        new_events = store_new_events(batch, state, batch_id)
         if daily:
-            add_daily_increments(new_events, dates, state, batch_id)
+            add_daily_increments(new_events, state, batch_id)
         if sessions:
             merge_sessions(new_events.drop("date"), state, batch_id, gap_minutes)
 

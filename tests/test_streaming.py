@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from salonlens.operators.web import sessionize
 from salonlens.streaming import web_events
 
@@ -54,3 +56,19 @@ def test_a_file_that_lands_days_late_keeps_its_events(spark, tmp_path):
         web_events.run_event_stream(web_events.event_stream(spark, f"{landing}/*"), state, checkpoint, daily=True).awaitTermination()
     assert sorted(r.event_id for r in web_events.clean_events(spark, state).collect()) == [1, 2, 3]
     assert [(r.events, r.users) for r in web_events.daily_figures(spark, state).collect()] == [(3, 2)]
+
+
+def test_a_batch_is_cut_into_sessions_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(user):
+        read.add(1)
+        return user
+
+    for batch_id, rows in enumerate(([_row(1, 0, 7), _row(2, 50, 8)], [_row(3, 20, 7), _row(4, 300, 7), _row(5, 60, 8)])):
+        before = read.value
+        events = spark.createDataFrame(rows, SCHEMA).withColumn("user_id", counted.asNondeterministic()("user_id"))
+        web_events.merge_sessions(events, str(tmp_path), batch_id)
+        assert read.value - before == len(rows)
+    assert sorted(r.events for r in web_events.sessions_table(spark, str(tmp_path)).collect()) == [1, 2, 2]
