@@ -20,6 +20,7 @@ A null or empty text has no tokens, a sum of 0 and no mean.
 
 from __future__ import annotations
 
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salonlens.llm.store import stored, table
-from salonlens.llm.words import Words, slices, words_of
+from salonlens.llm.words import Words, listed, slices, words_of
 
 FREQUENT, CLASSES = 320, 192
 TOKENS = FREQUENT + CLASSES
@@ -39,6 +40,11 @@ SIDE = 2
 COMMON = 100_000
 _OFFSETS = [o for o in range(-SIDE, SIDE + 1) if o]
 _SHAPES = [(len(_OFFSETS), TOKENS + 1, WIDTH), (WIDTH, TOKENS), (TOKENS,)]
+#: Where the context vectors end, and where those of each offset begin.
+_CUT = len(_OFFSETS) * (TOKENS + 1) * WIDTH
+_LAYERS = np.arange(len(_OFFSETS)) * (TOKENS + 1)
+#: Places whose odds are held at once; so few stay in a processor's cache.
+CACHED = 64
 
 
 def _parts(flat: np.ndarray) -> list[np.ndarray]:
@@ -54,15 +60,20 @@ def start(shares: np.ndarray) -> np.ndarray:
     return np.concatenate([x.ravel() for x in layers]).astype(np.float32)
 
 
-def token_of(word: str, frequent: dict[str, int]) -> int:
+def _distinct_tokens(distinct: list[str], frequent: dict[str, int]) -> np.ndarray:
     """A frequent word's own token, or the class of a rarer one."""
-    own = frequent.get(word)
-    return FREQUENT + xxhash.xxh3_64_intdigest(word) % CLASSES if own is None else own
+    classes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) % np.uint64(CLASSES)
+    own = np.fromiter(map(frequent.get, distinct, repeat(-1)), np.int64, len(distinct))
+    return np.where(own < 0, FREQUENT + classes.astype(np.int64), own)
+
+
+def token_of(word: str, frequent: dict[str, int]) -> int:
+    return int(_distinct_tokens([word], frequent)[0])
 
 
 def tokens_of(words: Words, frequent: dict[str, int]) -> np.ndarray:
     """The tokens of all texts in a row."""
-    return np.array([token_of(w, frequent) for w in words.distinct.to_pylist()], np.int64)[words.codes]
+    return _distinct_tokens(listed(words.distinct), frequent)[words.codes]
 
 
 def _around(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,61 +88,76 @@ def _around(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return around
 
 
-def _own_chances(flat: np.ndarray, there: np.ndarray, around: np.ndarray) -> np.ndarray:
+def _hidden(vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What the network makes of the tokens around each place, with a last column of ones for the bias."""
+    wide = np.ones((len(places), WIDTH + 1), np.float32)
+    np.tanh(sum(vectors.take(places[:, i], 0) for i in range(len(_OFFSETS))), out=wide[:, :-1])
+    return wide
+
+
+def _odds(wide: np.ndarray, output: np.ndarray):
+    """Every token's odds, a few places at a time, and what was taken off their logarithms."""
+    room = np.empty((CACHED, TOKENS), np.float32)
+    # No entry of ``wide`` is beyond 1, so the output layer bounds the odds.
+    bounded = np.abs(output).sum(0).max() < 60
+    for first in range(0, len(wide), CACHED):
+        rows = slice(first, min(first + CACHED, len(wide)))
+        odds = np.matmul(wide[rows], output, out=room[: rows.stop - first])
+        off = 0 if bounded else odds.max(1)
+        if not bounded:
+            odds -= off[:, None]
+        yield rows, np.exp(odds, out=odds), off
+
+
+def _own_chances(flat: np.ndarray, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
     """The log probability of the tokens that are there."""
-    context, output, bias = _parts(flat)
-    odds = np.tanh(sum(context[i][around[:, i]] for i in range(len(_OFFSETS)))) @ output
-    odds += bias
-    most = odds.max()
-    if most > 60 or most < -60:
-        odds -= odds.max(1, keepdims=True)
-    own = odds[np.arange(len(there)), there]
-    np.exp(odds, out=odds)
-    return own - np.log(odds.sum(1))
+    vectors, output = flat[:_CUT].reshape(-1, WIDTH), flat[_CUT:].reshape(-1, TOKENS)
+    chances, by_token, ones = np.empty(len(tokens), np.float32), np.ascontiguousarray(output.T), np.ones(TOKENS, np.float32)
+    for first in range(0, len(tokens), 4096):
+        wide = _hidden(vectors, around[first : first + 4096] + _LAYERS)
+        own = chances[first : first + 4096]
+        own[:] = (wide * by_token.take(tokens[first : first + 4096], 0)).sum(1)
+        for rows, odds, off in _odds(wide, output):
+            own[rows] -= np.log(odds @ ones) + off
+    return chances
 
 
 def train(flat: np.ndarray, tokens: np.ndarray, around: np.ndarray, square: np.ndarray, rate: float = 0.05) -> None:
     """One pass over the given places, changing the network in place."""
-    cut = len(_OFFSETS) * (TOKENS + 1) * WIDTH
-    vectors, vector_squares = flat[:cut].reshape(-1, WIDTH), square[:cut].reshape(-1, WIDTH)
+    vectors, vector_squares = flat[:_CUT].reshape(-1, WIDTH), square[:_CUT].reshape(-1, WIDTH)
     # The bias is one more row of the output layer, read by a last column of ones.
-    output, output_squares = flat[cut:].reshape(-1, TOKENS), square[cut:].reshape(-1, TOKENS)
+    output, output_squares = flat[_CUT:].reshape(-1, TOKENS), square[_CUT:].reshape(-1, TOKENS)
+    ones, places_in = np.ones(TOKENS, np.float32), np.arange(CACHED)
     for first in range(0, len(tokens), 512):
         there = tokens[first : first + 512]
-        places = around[first : first + 512] + np.arange(len(_OFFSETS)) * (TOKENS + 1)
-        hidden = np.tanh(vectors[places].sum(1))
-        wide = np.column_stack([hidden, np.ones(len(there), np.float32)])
-        odds = wide @ output
-        most = odds.max()
-        if most > 60 or most < -60:
-            odds -= odds.max(1, keepdims=True)
-        np.exp(odds, out=odds)
-        sums = odds.sum(1, keepdims=True) * len(there)
-        slope = (wide / sums).T @ odds
-        own, added = _sums(there, wide)
-        slope[:, own] -= added.T / len(there)
-        back = ((odds @ output[:-1].T) / sums - output[:-1, there].T / len(there)) * (1 - hidden**2)
-        output_squares += slope**2
-        output -= rate * slope / (np.sqrt(output_squares) + 1e-6)
+        places = around[first : first + 512] + _LAYERS
+        wide = _hidden(vectors, places)
+        by_token, back, slope = np.ascontiguousarray(output[:-1].T), np.empty((len(there), WIDTH), np.float32), np.zeros_like(output)
+        for rows, odds, _ in _odds(wide, output):
+            sums = odds @ ones
+            # Less the token that is there, the odds are the slopes, but for each place's sum.
+            odds[places_in[: len(sums)], there[rows]] -= sums
+            sums = sums[:, None] * len(there)
+            slope += (wide[rows] / sums).T @ odds
+            back[rows] = (odds @ by_token) / sums
+        back *= 1 - wide[:, :-1] ** 2
+        _step(output, output_squares, slope, rate)
         # Vectors of tokens that are not near have no slope and stay.
-        near, slope = _sums(places.ravel(), np.repeat(back, len(_OFFSETS), axis=0))
-        vector_squares[near] += slope**2
-        vectors[near] -= rate * slope / (np.sqrt(vector_squares[near]) + 1e-6)
+        slots = places[:, :, None] * WIDTH + np.arange(WIDTH)
+        slope = np.bincount(slots.ravel(), np.repeat(back, len(_OFFSETS), axis=0).ravel(), vectors.size)
+        _step(vectors, vector_squares, slope.astype(np.float32).reshape(vectors.shape), rate)
 
 
-def _sums(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the sum of each one's rows."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    begins = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[begins], np.add.reduceat(rows[order], begins, axis=0)
+def _step(layer: np.ndarray, squares: np.ndarray, slope: np.ndarray, rate: float) -> None:
+    squares += slope**2
+    layer -= rate * slope / (np.sqrt(squares) + 1e-6)
 
 
 def _count_batches(batches):
     for batch in batches:
         for part in slices(batch):
             words = words_of(part.column("text"))
-            classes = [token_of(w, {}) for w in words.distinct.to_pylist()]
+            classes = _distinct_tokens(listed(words.distinct), {})
             times = np.bincount(words.codes, minlength=len(words.distinct))
             yield pa.RecordBatch.from_arrays([words.distinct, pa.array(classes, pa.int32()), pa.array(times)], ["word", "token", "times"])
 
@@ -154,20 +180,20 @@ def _score_batches(batches, model: Model, common):
     for batch in batches:
         for part in slices(batch):
             words = words_of(part.column("text"))
-            tokens, ends = tokens_of(words, model.frequent), words.ends
-            around, own = _around(tokens, ends), np.zeros(len(tokens))
-            for first in range(0, len(tokens), 4096):
-                there = tokens[first : first + 4096]
-                own[first : first + 4096] = _own_chances(model.flat, there, around[first : first + 4096])
-            share = np.array([0.0 if w in model.frequent else shares.get(w, np.nan) for w in words.distinct.to_pylist()])[words.codes]
+            distinct, ends = listed(words.distinct), words.ends
+            tokens = _distinct_tokens(distinct, model.frequent)
+            share = np.fromiter(map(shares.get, distinct, repeat(np.nan)), float, len(distinct))
+            share = np.where(tokens < FREQUENT, 0.0, share)[words.codes]
+            tokens = tokens[words.codes]
+            own = _own_chances(model.flat, tokens, _around(tokens, ends)).astype(float)
             rare = np.isnan(share)
             before = np.append(0.0, np.cumsum(own + np.where(rare, 0.0, share)))
             number = np.diff(ends, prepend=0)
             total = before[ends] - before[ends - number]
-            listed = pa.ListArray.from_arrays(
+            unknown = pa.ListArray.from_arrays(
                 pa.array(np.append(0, np.cumsum(rare))[np.append(0, ends)], pa.int32()), words.distinct.take(pa.array(words.codes[rare]))
             )
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(number), pa.array(total), listed], ["doc_id", "tokens", "total", "rare"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(number), pa.array(total), unknown], ["doc_id", "tokens", "total", "rare"])
 
 
 class Model(NamedTuple):

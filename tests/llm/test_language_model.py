@@ -64,3 +64,38 @@ def test_every_place_is_learned_from(monkeypatch):
 def test_empty_table(make_docs):
     none = make_docs(["a"]).where("false")
     assert lm.scored(none, lm.fitted(none)).count() == 0
+
+
+def test_steps_follow_the_slopes():
+    """Two small and one large network, against the plain formulas for all places of a step."""
+    rng = np.random.default_rng(1)
+    tokens, around = rng.integers(0, lm.TOKENS, 200), rng.integers(0, lm.TOKENS + 1, (200, 4))
+    for size in (0.1, 1, 100):
+        flat = (lm.start(np.ones(lm.TOKENS)) * 10 * size).astype(np.float32)
+        context, output, bias = lm._parts(flat.astype(float))
+        hidden = np.tanh(sum(context[k][around[:, k]] for k in range(4)))
+        odds = hidden @ output + bias
+        odds -= odds.max(1, keepdims=True)
+        chances = np.exp(odds) / np.exp(odds).sum(1, keepdims=True)
+        own = odds[np.arange(200), tokens] - np.log(np.exp(odds).sum(1))
+        assert lm._own_chances(flat, tokens, around) == pytest.approx(own, rel=1e-3, abs=1e-3)
+        slope = (chances - np.eye(lm.TOKENS)[tokens]) / 200
+        near, back = np.zeros_like(context), (slope @ output.T) * (1 - hidden**2)
+        for k in range(4):
+            np.add.at(near[k], around[:, k], back)
+        slopes = np.concatenate([near.ravel(), (hidden.T @ slope).ravel(), slope.sum(0)])
+        learned, square = flat.copy(), np.ones_like(flat)
+        lm.train(learned, tokens, around, square, rate=1)
+        assert flat - learned == pytest.approx(slopes / np.sqrt(1 + slopes**2), abs=1e-4 * max(1, size))
+
+
+def test_few_odds_are_held_at_once(monkeypatch):
+    """Odds of more places than a processor's cache holds take half as long again."""
+    held = []
+    matmul = np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: held.append(out.nbytes) or matmul(a, b, out=out))
+    tokens, flat = np.arange(1000) % lm.TOKENS, lm.start(np.ones(lm.TOKENS))
+    around = np.repeat(tokens[:, None], 4, axis=1)
+    lm._own_chances(flat, tokens, around)
+    lm.train(flat, tokens, around, np.ones_like(flat))
+    assert max(held) <= 1 << 17
